@@ -57,14 +57,13 @@ def flatten_structured_reports(spark: SparkSession, tables_dir: str) -> DataFram
 def report_flag_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How often each flag key is present and true across readable records."""
     recs = structured_reports(spark, tables_dir).where(F.col("corrupt_record").isNull())
-    total = recs.agg(F.count(F.lit(1)).alias("n_records"))
+    n_records = recs.count()
     per_key = (recs.select(F.explode("flags").alias("flag_key", "value"))
                    .groupBy("flag_key")
                    .agg(F.count(F.lit(1)).alias("n_present"),
                         F.count_if(F.col("value")).alias("n_true")))
-    return (per_key.crossJoin(F.broadcast(total))
-                   .select("flag_key", "n_present", "n_true",
-                           (F.col("n_records") - F.col("n_present")).alias("n_absent")))
+    return per_key.select("flag_key", "n_present", "n_true",
+                          (F.lit(n_records) - F.col("n_present")).alias("n_absent"))
 
 
 def model_text(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -244,17 +243,12 @@ def input_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
         df = load(spark, tables_dir, name)
         comparable = [F.array_sort(F.map_entries(c)).alias(c) if str(t).startswith("map")
                       else F.col(c) for c, t in df.dtypes]
-        distinct_rows = df.select(*comparable).distinct().agg(F.count(F.lit(1)).alias("d"))
+        n_distinct = df.select(*comparable).distinct().count()
         totals = df.agg(F.count(F.lit(1)).alias("n_rows"),
-                        F.countDistinct(file_col).alias("n_files"))
-        parts.append(totals.crossJoin(distinct_rows).select(
-            F.lit(name).alias("table_name"), "n_rows", "n_files",
-            F.col("d").alias("n_distinct_rows")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    counted = out.collect()
-    empty = [r["table_name"] for r in counted if r["n_rows"] == 0]
+                        F.countDistinct(file_col).alias("n_files")).first()
+        parts.append((name, totals["n_rows"], totals["n_files"], n_distinct))
+    empty = [p[0] for p in parts if p[1] == 0]
     if empty:
         raise ValueError(f"empty input tables: {', '.join(empty)}")
-    return spark.createDataFrame(counted, out.schema)
+    return spark.createDataFrame(
+        parts, "table_name string, n_rows bigint, n_files bigint, n_distinct_rows bigint")

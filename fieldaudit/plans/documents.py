@@ -135,13 +135,12 @@ def rule_findings_by_issue(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How often each text rule fires, in rows and in documents."""
     fields = document_fields(spark, tables_dir)
     findings = X.text_findings(fields)
-    n_docs = fields.agg(F.count(F.lit(1)).alias("n_audited"))
+    n_audited = fields.count()
     return (findings.groupBy("category", "issue")
                     .agg(F.count(F.lit(1)).alias("n_findings"),
                          F.countDistinct("path").alias("n_documents"))
-                    .crossJoin(F.broadcast(n_docs))
                     .select("category", "issue", "n_findings", "n_documents",
-                            (F.col("n_documents") / F.col("n_audited")).alias("share")))
+                            (F.col("n_documents") / F.lit(float(n_audited))).alias("share")))
 
 
 def tag_rule_findings(spark: SparkSession, tables_dir: str) -> DataFrame:
