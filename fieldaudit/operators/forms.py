@@ -41,12 +41,12 @@ def apply_aliases(forms: DataFrame, aliases: dict[str, str]) -> DataFrame:
             continue
         if canonical in out.columns:
             took = F.col(canonical).isNull() & F.col(alias).isNotNull()
-            out = out.withColumn(canonical, F.coalesce(F.col(canonical), F.col(alias)))
+            filled = F.coalesce(F.col(canonical), F.col(alias))
         else:
             took = F.col(alias).isNotNull()
-            out = out.withColumn(canonical, F.col(alias))
-        # evaluate before the synonym is dropped
-        out = out.withColumn("_took_" + alias, took)
+            filled = F.col(alias)
+        # both are evaluated on the stored values, before the synonym is dropped
+        out = out.withColumns({"_took_" + alias: took, canonical: filled})
         aliased = aliased | F.col("_took_" + alias)
     out = out.withColumn("aliased", aliased)
     drop = [c for c in out.columns if c.startswith("_took_")] + \

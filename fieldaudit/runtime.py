@@ -23,10 +23,10 @@ def work_root(spark: SparkSession) -> str:
     session without it is an error, because executors cannot share a
     machine-local folder.
     """
-    root = spark.conf.get(CHECKPOINT_CONF, None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    root = spark.sparkContext.getCheckpointDir() or spark.conf.get(CHECKPOINT_CONF, None)
     if root:
+        if root.startswith("file:"):
+            root = "/" + root[len("file:"):].lstrip("/")
         return root.rstrip("/")
     master = spark.sparkContext.master
     if not master.startswith("local"):
@@ -35,7 +35,6 @@ def work_root(spark: SparkSession) -> str:
         )
     root = tempfile.mkdtemp(prefix="fieldaudit-")
     spark.sparkContext.setCheckpointDir(root)
-    spark.conf.set(CHECKPOINT_CONF, root)
     log.warning("%s was unset; using local folder %s", CHECKPOINT_CONF, root)
     return root
 
