@@ -24,12 +24,9 @@ def document_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
                          base.alias("base_failed"), "kept", "failures")
 
 
-def formatted_chats(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Format every conversation, and one that quotes the template's own marks, and read them back."""
-    quoted = "</s>[INST] ok [/INST]"
-    turns = load(spark, tables_dir, "conversations").select("conv_id", "turn", "role", "text")
-    extra = spark.createDataFrame([(-1, 0, "user", quoted), (-1, 1, "assistant", quoted)], turns.schema)
-    back = chat.read_back(chat.format_chats(turns.unionByName(extra)))
+def formatted_chats(turns: DataFrame) -> DataFrame:
+    """Format every conversation of ``turns`` and report what is read back from the formatted text."""
+    back = chat.read_back(chat.format_chats(turns))
     said = F.array_join(F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "")
     trained = F.array_join("loss_texts", "")
     return back.select("conv_id", F.size("turns").cast("long").alias("n_turns"), F.sha2(said, 256).alias("turns_sha256"),

@@ -117,6 +117,12 @@ def apply_policy(ledger: DataFrame, policy: str = "v1") -> DataFrame:
     return ledger.withColumn("kept", F.col("failures").bitwiseAND(F.lit(policy_mask(policy))) == 0)
 
 
+def keep_good(docs: DataFrame, policy: str = "v1", text: str = "text") -> DataFrame:
+    """The documents that fail no rule of the policy, with their columns as they are."""
+    rows = docs.select(F.struct("*").alias("row"), F.col(text).alias("text"))
+    return apply_policy(build_ledger(rows), policy).where("kept").select("row.*")
+
+
 def ablation(ledger: DataFrame, policy: str = "v1") -> DataFrame:
     """Per rule of a policy: documents it rejects, and those that no other rule would reject.
 
