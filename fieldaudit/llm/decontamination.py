@@ -102,6 +102,6 @@ def find_hits(docs: DataFrame, items: DataFrame, doc_id: str = "doc_id", text: s
 
 def remove_contaminated(docs: DataFrame, items: DataFrame, doc_id: str = "doc_id",
                         text: str = "text") -> DataFrame:
-    """Documents without a hit, with their columns unchanged."""
+    """Documents without a hit, with their columns unchanged; rows without an id stay."""
     hit = find_hits(docs, items, doc_id, text).where("n_hit > 0").select(F.col("doc_id").alias(doc_id))
     return docs.join(hit, doc_id, "left_anti").select(docs.columns)

@@ -10,7 +10,8 @@ the bound lets pass is verified on the n-grams themselves.
 Equal sets are one point, whatever the number of copies. A document with fewer
 words than an n-gram has its whole word sequence as its only one; a null or
 blank text has none and is linked with nothing. An empty table gives an empty
-result. Repeated rows are linked like copies.
+result. Repeated rows are linked like copies. Rows without a ``doc_id`` are
+linked with nothing.
 """
 
 from __future__ import annotations
@@ -106,7 +107,7 @@ def _set_ids(docs: DataFrame, words: int) -> DataFrame:
         for batch in slices(batches, "text"):
             value, doc = shingle_sets(batch.column("text"), words)
             n = np.bincount(doc, minlength=batch.num_rows)
-            ids = pa.array(_digests(value, doc, batch.num_rows), mask=n == 0)
+            ids = pa.array(_digests(value, doc, batch.num_rows), mask=(n == 0) | batch.column("doc_id").is_null().to_numpy(zero_copy_only=False))
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(n), ids], ["doc_id", "n_shingles", "set_id"])
 
     return docs.mapInArrow(run, "doc_id long, n_shingles long, set_id long")
@@ -250,7 +251,7 @@ def link_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFr
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     n_buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
     ids = materialize(_set_ids(docs, words), f"{out}/sets")
-    met = materialize(_meetings(docs, words, percent, n_buckets), f"{out}/meetings")
+    met = materialize(_meetings(docs.where("doc_id is not null"), words, percent, n_buckets), f"{out}/meetings")
     chosen = ids.join(met.select("set_id").distinct(), "set_id").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"))
     points = materialize(_points(docs.join(chosen, "doc_id").dropDuplicates(["set_id"]).select("set_id", "text"), words), f"{out}/points")
     stars = met.where("set_id != leader").select(F.col("leader").alias("a"), F.col("set_id").alias("b")).distinct()
@@ -280,6 +281,13 @@ def link_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFr
 
 
 def keep_one_of_each(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
-    """The documents without near-duplicates of an earlier one; columns stay as they are."""
-    kept = link_documents(docs, words, percent).where("component_id = doc_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").select(docs.columns)
+    """The documents without near-duplicates of an earlier one; columns stay as they are.
+
+    One row stays of those that share a ``doc_id``; rows without one all stay.
+    """
+    first = link_documents(docs, words, percent).where("component_id = doc_id").groupBy("doc_id").agg(F.count(F.lit(1)).alias("times"))
+    once, several = (first.where(c).select("doc_id") for c in ("times = 1", "times > 1"))
+    kept = docs.join(once, "doc_id", "left_semi").unionByName(docs.where("doc_id is null"))
+    if not several.isEmpty():
+        kept = kept.unionByName(docs.join(several, "doc_id", "left_semi").dropDuplicates(["doc_id"]))
+    return kept.select(docs.columns)

@@ -10,7 +10,7 @@ are kept for the plain word-frequency score beside it.
 
 Tokens are words (A-Z lower-cased, cut at ASCII white space) and one end per
 text, so a null or empty text has one token. Rows that share a ``doc_id`` are
-scored together as one document. An empty table gives an empty result.
+scored together as one document, and so are those without one. An empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -233,11 +233,12 @@ def score_documents(docs: DataFrame, held_out: Column) -> DataFrame:
     ``score``, all scores as log10 of the text's probability.
     """
     spark = docs.sparkSession
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.coalesce(held_out, F.lit(False)).alias("held_out"))
+    none = F.lit(-(1 << 63))
+    docs = docs.select(F.coalesce(F.col("doc_id").cast("long"), none).alias("doc_id"), "text", F.coalesce(held_out, F.lit(False)).alias("held_out"))
     n_buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
     model = Model(materialize(count_words(docs, n_buckets), f"{run_dir(spark, 'katz')}/words"))
     model.fit(count_pairs(docs, spark.sparkContext.broadcast(model), n_buckets))
     scores = score_texts(docs, spark.sparkContext.broadcast(model), n_buckets)
     return scores.join(docs.groupBy("doc_id").agg(F.max("held_out").alias("held_out")), "doc_id").select(
-        "doc_id", "held_out", F.round("n_tokens").cast("long").alias("n_tokens"), F.round("n_known").cast("long").alias("n_known"),
+        F.nullif("doc_id", none).alias("doc_id"), "held_out", F.round("n_tokens").cast("long").alias("n_tokens"), F.round("n_known").cast("long").alias("n_known"),
         F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score")

@@ -183,13 +183,14 @@ def spans_text(spans: Column) -> Column:
 
 def redact(docs: DataFrame, text: str = "text") -> DataFrame:
     """Replace every span by its kind in brackets; other columns stay as they are."""
-    found = find_candidates(docs, text)
+    found = find_candidates(docs.select(F.struct("*").alias("row"), F.col(text).alias("text")))
     spans = add_spans(found, fit(found))
     name = lambda s: F.element_at(F.array(*[F.lit(f"[{k.upper()}]") for k in KINDS]), s["kind"] + 1)
     start = F.struct(F.lit(0).alias("at"), F.lit("").alias("said"))
     clean = F.aggregate("spans", start, lambda a, s: F.struct(
         F.greatest(a["at"], s["end"]).alias("at"),
         F.when(s["start"] < a["at"], a["said"]).otherwise(F.concat(
-            a["said"], F.substr(F.col(text), a["at"] + 1, s["start"] - a["at"]), name(s))).alias("said")),
-        lambda a: F.concat(a["said"], F.substr(F.col(text), a["at"] + 1)))
-    return spans.withColumn(text, F.when(F.size("spans") > 0, clean).otherwise(F.col(text))).select(docs.columns)
+            a["said"], F.substr(F.col("text"), a["at"] + 1, s["start"] - a["at"]), name(s))).alias("said")),
+        lambda a: F.concat(a["said"], F.substr(F.col("text"), a["at"] + 1)))
+    clean = F.when(F.size("spans") > 0, clean).otherwise(F.col("text"))
+    return spans.select(*[clean.alias(c) if c == text else F.col("row")[c].alias(c) for c in docs.columns])

@@ -8,7 +8,7 @@ hash, which gives the removed runs to the byte.
 
 Texts are read as UTF-8 bytes and windows never cross texts. A null text is
 empty. Rows that share a ``doc_id`` must hold equal texts; each counts as an
-occurrence. An empty table gives an empty result.
+occurrence. A row without a ``doc_id`` counts too, but stays whole. An empty table gives an empty result.
 """
 
 from __future__ import annotations
