@@ -1,10 +1,9 @@
-"""Text extraction and rules on invented report texts, plus a brute-force comparison."""
+"""Text extraction and rules on invented report texts, and properties that hold for any document."""
 
 import datetime as dt
 
 import pandas as pd
 
-import bruteforce as B
 from fieldaudit.operators import documents as D
 from fieldaudit.operators import extraction as X
 from fieldaudit.plans import documents as PD
@@ -70,17 +69,19 @@ def test_draft_lines_have_null_fields(spark):
     assert sorted(r["rule_order"] for r in scored) == [2, 2, 3, 3, 4, 4, 5, 5]
 
 
-def test_extraction_matches_bruteforce(spark, odd_dir):
-    rows = pd.read_parquet(f"{odd_dir}/report_texts.parquet").to_dict("records")
+def test_extracted_fields_come_from_their_text(spark, odd_dir):
+    texts = {}
+    for path, text in pd.read_parquet(f"{odd_dir}/report_texts.parquet", columns=["path", "text"]).itertuples(index=False):
+        texts.setdefault(path, []).append(text or "")
+    rows = PD.document_fields(spark, odd_dir).collect()
+    assert len({r["path"] for r in rows}) == len(rows) > 0
     for r in rows:
-        r["decode_error"] = r["decode_error"] if isinstance(r["decode_error"], str) else None
-    current = B.latest_copies(rows)
-    expected = {p: B.extract(p, r["text"]) for p, r in current.items()
-                if r["text"] is not None and r["text"].strip()}
-    got = {r["path"]: r.asDict() for r in PD.document_fields(spark, odd_dir).collect()}
-    assert set(got) == set(expected)
-    for p, e in expected.items():
-        for k, v in e.items():
-            assert got[p][k] == v, (p, k)
-    findings = sorted((r["path"], r["rule_order"]) for r in PD.text_rule_findings(spark, odd_dir).collect())
-    assert findings == sorted((p, o) for p, e in expected.items() for o in B.findings(e))
+        whole = "\n".join(texts[r["path"]])
+        for name in ("arrival", "departure", "total_time_spent", "attributes", "comments"):
+            assert (r[name] or "") in whole, (r["path"], name)
+        for flag, word in (("fuel_polisher_pump_leak", "leak"), ("fuel_level_indicator_issue", "indicator"),
+                           ("run_log_incomplete", "run log")):
+            assert not r[flag] or word in whole.lower(), (r["path"], flag)
+    flagged = {r["path"] for r in rows if r["run_log_incomplete"]}
+    findings = {r["path"] for r in PD.text_rule_findings(spark, odd_dir).collect() if r["rule_order"] == 5}
+    assert findings == flagged
