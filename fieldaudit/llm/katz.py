@@ -164,7 +164,7 @@ def score_texts(docs: DataFrame, model, n_buckets: int) -> DataFrame:
     """Per document: tokens, known tokens, plain score and model score.
 
     Pairs and rare words meet their training occurrences in a bucket, are
-    scored there, and return as one sum per document and bucket.
+    scored there, and return to their slice of documents as packed sums.
     """
     def base(n: np.ndarray) -> np.ndarray:
         return np.log10((n + 1.0) / (model.value.tokens + model.value.types + 1.0))
@@ -191,7 +191,7 @@ def score_texts(docs: DataFrame, model, n_buckets: int) -> DataFrame:
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids, kinds = [], {b"P": [], b"R": []}
-        out = lambda i, *c: pa.RecordBatch.from_arrays([pa.array(i), *(pa.array(np.asarray(x, float)) for x in c)], names)
+        out = lambda i, *c: pa.RecordBatch.from_arrays([pa.array([i.tobytes()]), pa.array([np.array(c, float).tobytes()])], ["ids", "sums"])
         for batch in batches:
             for x, y in zip(batch.column("x").to_pylist(), batch.column("y").to_pylist()):
                 own = np.frombuffer(y, np.int64)
@@ -215,13 +215,23 @@ def score_texts(docs: DataFrame, model, n_buckets: int) -> DataFrame:
             edge = 0
             for (_, i), k in zip(parts, half):
                 doc = (place[edge:edge + k] >> np.uint64(1)).astype(np.int64)
-                there, total = np.flatnonzero(np.bincount(doc)), np.bincount(doc, result[edge:edge + k])
-                known, zero = np.bincount(doc, n[edge:edge + k] > 0)[there], np.zeros(len(there))
+                size = len(ids[i])
+                total, known = np.bincount(doc, result[edge:edge + k], size), np.bincount(doc, n[edge:edge + k] > 0, size)
                 edge += k
-                yield out(ids[i][there], total[there], zero, zero, zero) if kind == b"P" else out(ids[i][there], zero, zero, known, total[there])
+                yield out(ids[i], total) if kind == b"P" else out(ids[i], 0 * total, 0 * total, known, total)
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums: dict[bytes, np.ndarray] = {}
+        for batch in batches:
+            for own, x in zip(batch.column("ids").to_pylist(), batch.column("sums").to_pylist()):
+                x = np.frombuffer(x).reshape(-1, len(own) // 8)
+                sums.setdefault(own, np.zeros((4, len(own) // 8)))[:len(x)] += x
+        for own, x in sums.items():
+            yield pa.RecordBatch.from_arrays([pa.array(np.frombuffer(own, np.int64)), *map(pa.array, x)], names)
 
     rows = docs.select("doc_id", "held_out", "text").mapInArrow(scatter, "bucket int, x binary, y binary") \
-               .repartitionById(n_buckets, "bucket").mapInArrow(gather, "doc_id long, score double, n_tokens double, n_known double, base_score double")
+               .repartitionById(n_buckets, "bucket").mapInArrow(gather, "ids binary, sums binary").repartition(n_buckets, "ids") \
+               .mapInArrow(add, "doc_id long, score double, n_tokens double, n_known double, base_score double")
     return rows.groupBy("doc_id").agg(*(F.sum(n).alias(n) for n in names[1:]))
 
 
