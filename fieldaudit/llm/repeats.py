@@ -17,15 +17,16 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fieldaudit.llm.hashing import _BYTES, _power_table, mix, slices
+from fieldaudit.llm.hashing import _BYTES, SLICE_BYTES, _power_table, mix, slices
 from fieldaudit.runtime import materialize, run_dir
 
 LENGTH = 400
-#: Occurrences of one anchor that a task compares; more are dealt out by window offset.
-TOGETHER = 20_000
+#: Occurrences of one anchor that a task compares, copies included; more are dealt out by window offset.
+TOGETHER = 1 << 20
 
 
 def _sums(data: np.ndarray) -> np.ndarray:
@@ -80,13 +81,47 @@ def _all_anchors(docs: DataFrame, length: int) -> DataFrame:
     return docs.mapInArrow(run, "anchor long, doc_id long, first int, last int, ahead int")
 
 
+def _whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Table, pa.Table]]:
+    """Contexts without their copies, cut between anchors, and all contexts that have copies.
+
+    Rows come sorted by anchor, part and digest, so copies are neighbours.
+    """
+    last = held = None
+    for batch in batches:
+        new = pa.Table.from_batches([batch])
+        rows = new if last is None else pa.concat_tables([last, new])
+        if not new.num_rows:
+            continue
+        key = np.stack([rows[c].to_numpy().astype(np.int64) for c in ("anchor", "part", "digest")])
+        copy = np.concatenate([[False], (key[:, 1:] == key[:, :-1]).all(0)])
+        either = (copy | np.append(copy[1:], False)) & (key[1] == 0)
+        fresh = rows.filter(pa.array(~copy)).slice(0 if last is None else 1)
+        held = fresh if held is None else pa.concat_tables([held, fresh])
+        last, done = rows.slice(rows.num_rows - 1), held.slice(0, 0)
+        if held["context"].nbytes > SLICE_BYTES:
+            group = np.stack([held[c].to_numpy().astype(np.int64) for c in ("anchor", "part")])
+            edges = np.flatnonzero((group[:, 1:] != group[:, :-1]).any(0)) + 1
+            if len(edges):
+                done, held = held.slice(0, edges[-1]), held.slice(edges[-1])
+        yield done, rows.filter(pa.array(either))
+    if held is not None:
+        yield held, held.slice(0, 0)
+
+
 def _repeated_runs(length: int):
     """Runs of bytes covered by windows that occur twice or more among the given contexts."""
+    names = ["doc_id", "begin", "end"]
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        batches = [*batches]
-        table = pa.Table.from_batches(batches) if batches else None
-        if table is None or not table.num_rows:
-            return
+        for distinct, copied in _whole_groups(batches):
+            if copied.num_rows:
+                size = pc.binary_length(copied["context"]).to_numpy()
+                first = copied["first"].to_numpy()
+                yield pa.RecordBatch.from_arrays([copied["doc_id"].combine_chunks(), pa.array(first), pa.array((first + size).astype(np.int32))], names)
+            if distinct.num_rows:
+                yield compare(distinct)
+
+    def compare(table: pa.Table) -> pa.RecordBatch:
         data, offsets = _bytes(table["context"].combine_chunks())
         part, parts = table["part"].to_numpy(), table["parts"].to_numpy()
         size = np.diff(offsets) - length + 1
@@ -96,7 +131,8 @@ def _repeated_runs(length: int):
         shift = table["ahead"].to_numpy()[row] - start
         mine = (shift % parts[row]) == part[row]
         row, start = row[mine], start[mine]
-        h = _hashes(_sums(data), offsets[row] + start, length)
+        # Windows are compared with those of their own anchor only.
+        h = _hashes(_sums(data), offsets[row] + start, length) ^ mix(table["anchor"].to_numpy().view(np.uint64))[row]
         order = np.argsort(h)
         same = np.zeros(len(h), bool)
         equal = h[order[1:]] == h[order[:-1]]
@@ -107,8 +143,9 @@ def _repeated_runs(length: int):
         begin = np.flatnonzero(new)
         stop = np.append(begin[1:], len(row))[:len(begin)] - 1
         first = table["first"].to_numpy()[row[begin]]
-        yield pa.RecordBatch.from_arrays([table["doc_id"].combine_chunks().take(pa.array(row[begin])), pa.array((first + start[begin]).astype(np.int32)),
-                                          pa.array((first + start[stop] + length).astype(np.int32))], ["doc_id", "begin", "end"])
+        return pa.RecordBatch.from_arrays([table["doc_id"].combine_chunks().take(pa.array(row[begin])), pa.array((first + start[begin]).astype(np.int32)),
+                                          pa.array((first + start[stop] + length).astype(np.int32))], names)
+
     return run
 
 
@@ -132,9 +169,10 @@ def find_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
 
     contexts = docs.join(places, "doc_id").mapInArrow(cut, "anchor long, doc_id long, first int, ahead int, n long, context binary")
     parts = F.least(F.ceil(F.col("n") / TOGETHER), F.lit(length // 2)).cast("int")
-    dealt = contexts.withColumn("parts", parts).withColumn("part", F.explode_outer(F.sequence(F.lit(0), F.col("parts") - 1)))
+    dealt = contexts.withColumn("parts", parts).withColumn("part", F.explode_outer(F.sequence(F.lit(0), F.col("parts") - 1))) \
+                    .withColumn("digest", F.xxhash64("context", "ahead"))
     n_buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    runs = dealt.repartition(n_buckets, "anchor", "part").mapInArrow(_repeated_runs(length), "doc_id long, begin int, end int")
+    runs = dealt.repartition(n_buckets, "anchor", "part").sortWithinPartitions("anchor", "part", "digest").mapInArrow(_repeated_runs(length), "doc_id long, begin int, end int")
     return runs.groupBy("doc_id").agg(F.sort_array(F.collect_set(F.struct("begin", "end"))).alias("runs"))
 
 
