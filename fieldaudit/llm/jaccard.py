@@ -28,6 +28,8 @@ from fieldaudit.runtime import materialize, run_dir
 
 #: Coordinates of a point.
 COORDINATES = 32
+#: Leaders to which the sets of one key are compared before all others.
+LEADERS = 4
 #: Points in a leaf of the R-tree.
 LEAF = 64
 
@@ -114,7 +116,11 @@ def _set_ids(docs: DataFrame, words: int) -> DataFrame:
 
 
 def _meetings(docs: DataFrame, words: int, percent: int, n_buckets: int) -> DataFrame:
-    """``key``, ``set_id`` and the smallest ``set_id`` of the key, for keys of several sets."""
+    """``key``, ``set_id`` and the key's ``leaders``, for keys of several sets.
+
+    A leader is the key's first set in one of several random orders. Most near
+    copies link with one of them, which leaves few pairs for the tree.
+    """
     def scatter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
             value, doc = shingle_sets(batch.column("text"), words)
@@ -146,12 +152,16 @@ def _meetings(docs: DataFrame, words: int, percent: int, n_buckets: int) -> Data
         first = np.flatnonzero(np.concatenate([[True], key[1:] != key[:-1]]))
         size = np.diff(np.append(first, len(key)))
         several = np.repeat(size > 1, size)
-        leader = np.repeat(own[first], size)
-        table = pa.table({"key": key[several], "set_id": own[several], "leader": leader[several]})
+        leaders = np.zeros((len(key), LEADERS), np.int64)
+        for k in range(LEADERS):
+            shuffled = np.lexsort((mix(own.view(np.uint64) ^ np.uint64(k)), key))
+            leaders[:, k] = np.repeat(own[shuffled[first]], size)
+        table = pa.table({"key": key[several], "set_id": own[several], "leaders": pa.FixedSizeListArray.from_arrays(
+            leaders[several].ravel(), LEADERS).cast(pa.list_(pa.int64()))})
         yield from table.to_batches(max_chunksize=100_000)
 
     packed = docs.mapInArrow(scatter, "bucket int, keys binary, sets binary")
-    return packed.repartitionById(n_buckets, "bucket").mapInArrow(gather, "key long, set_id long, leader long")
+    return packed.repartitionById(n_buckets, "bucket").mapInArrow(gather, "key long, set_id long, leaders array<long>")
 
 
 def _points(docs: DataFrame, words: int) -> DataFrame:
@@ -254,7 +264,8 @@ def link_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFr
     met = materialize(_meetings(docs.where("doc_id is not null"), words, percent, n_buckets), f"{out}/meetings")
     chosen = ids.join(met.select("set_id").distinct(), "set_id").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"))
     points = materialize(_points(docs.join(chosen, "doc_id").dropDuplicates(["set_id"]).select("set_id", "text"), words), f"{out}/points")
-    stars = met.where("set_id != leader").select(F.col("leader").alias("a"), F.col("set_id").alias("b")).distinct()
+    stars = met.select("set_id", F.explode("leaders").alias("leader")).where("set_id != leader").select(
+        F.least("leader", "set_id").alias("a"), F.greatest("leader", "set_id").alias("b")).distinct()
     links = materialize(_verified(stars, points, percent), f"{out}/links")
     roots = components(links, f"{out}/roots")
     labelled = met.join(roots, met["set_id"] == roots["node"], "left").select(
