@@ -63,11 +63,12 @@ def parse_label_lines(lines: DataFrame) -> DataFrame:
 
     The per-file layout joins back on ``file``; adaptive execution broadcasts
     it when its measured size is small and shuffles it otherwise. A file
-    without an id column or any known code column fails the job.
+    without a header, an id column or any known code column fails the job.
     """
     cleaned = (lines.select("file", "line_no", repair_line(F.col("line")).alias("line"))
                     .where(F.col("line") != ""))
-    data = cleaned.where(F.col("line_no") > 0).join(file_layouts(cleaned), "file")
+    data = cleaned.where(F.col("line_no") > 0).join(file_layouts(cleaned), "file", "left") \
+                  .fillna(0, ["id_pos", "code_pos"])
     fields = _fields_by(F.col("sep"), F.col("line"))
     missing_column = (F.col("id_pos") == 0) | (F.col("code_pos") == 0)
     raw_id = F.when(F.col("id_pos") > 0, F.try_element_at(fields, F.col("id_pos")))

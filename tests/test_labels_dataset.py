@@ -2,6 +2,8 @@
 
 import pandas as pd
 
+import pytest
+
 import bruteforce as B
 from fieldaudit.operators import labels as L
 from fieldaudit.plans import dataset as PDS
@@ -54,3 +56,11 @@ def test_training_table_and_coverage_laws(spark, small_dir):
     for side in ("label_only", "record_only"):
         ranks = sorted(r["rank"] for r in sample if r["side"] == side)
         assert ranks == list(range(1, len(ranks) + 1)) and len(ranks) <= 10
+
+
+def test_label_file_without_header_fails(spark):
+    from fieldaudit.operators.labels import parse_label_lines
+    # A label file made up for the test: its header line is blank.
+    lines = spark.createDataFrame([("a.csv", 0, " "), ("a.csv", 1, "12,PUMP")], "file string, line_no long, line string")
+    with pytest.raises(Exception, match="lacks a report_id"):
+        parse_label_lines(lines).collect()
