@@ -1,29 +1,27 @@
 """Isolation forest over form defect features (Liu, Ting and Zhou, ICDM 2008).
 
-Defect features are 0/1 flags plus two aggregates derived from them, so the
-rows collapse to a small table of distinct feature vectors with counts
-(at most 2**k vectors for k binary features; checked against
-``MAX_VECTORS``). The forest is grown from that table: each tree draws
-``ψ = min(256, n)`` *rows* without replacement (a multivariate
-hypergeometric draw over the vector counts, so duplicates are sampled as
-often as they occur), then splits on random non-constant features at
-uniform random points down to depth ``ceil(log2 ψ)``. Trees are grown in
-parallel, one ``mapInPandas`` task per group of tree ids, and every tree
-scores all distinct vectors; the per-line score is a broadcast join of the
-vector scores back onto the lines.
+Rows collapse to a table of distinct feature vectors with counts. Each tree
+draws ``ψ = min(256, n)`` distinct *row numbers* and finds their vectors through
+running counts, so a vector is sampled as often as it occurs, whatever the
+number of rows. Trees split on random non-constant features at uniform random
+points down to depth ``ceil(log2 ψ)`` and grow in parallel, one group of ψ rows
+each. The node table is bounded by the number of trees and ψ; it is all that a
+scoring task needs.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 EULER_GAMMA = 0.5772156649
-MAX_VECTORS = 1 << 16
+#: Slices of the vector table in which running counts are taken.
+SLICES = 1024
 
 NODE_SCHEMA = ("tree_id long, node_id int, feature int, threshold double, "
                "left int, right int, size long, depth int")
@@ -65,86 +63,79 @@ def grow_tree(X: np.ndarray, rng: np.random.Generator, max_depth: int) -> list[t
     return [tuple(n) for n in nodes]
 
 
-def path_lengths(nodes: pd.DataFrame, V: np.ndarray) -> np.ndarray:
-    """Path length h(x) of every vector in ``V`` through one tree."""
-    feat = nodes["feature"].to_numpy()
-    thr = nodes["threshold"].to_numpy()
-    left = nodes["left"].to_numpy()
-    right = nodes["right"].to_numpy()
-    size = nodes["size"].to_numpy()
-    depth = nodes["depth"].to_numpy()
-    order = np.argsort(nodes["node_id"].to_numpy())
-    feat, thr, left, right, size, depth = (a[order] for a in (feat, thr, left, right, size, depth))
-    out = np.empty(len(V))
-    for i, x in enumerate(V):
-        n = 0
-        while feat[n] >= 0:
-            n = left[n] if x[feat[n]] < thr[n] else right[n]
-        out[i] = depth[n] + avg_path(size[n])
-    return out
-
-
-def distinct_vectors(features: DataFrame, names: list[str]) -> pd.DataFrame:
-    """Distinct feature vectors with their row counts (bounded; checked)."""
-    counts = features.groupBy(*names).agg(F.count(F.lit(1)).alias("n"))
-    probe = counts.limit(MAX_VECTORS + 1).toPandas()
-    if len(probe) > MAX_VECTORS:
-        raise ValueError(f"more than {MAX_VECTORS} distinct feature vectors; "
-                         "the forest expects low-cardinality defect features")
-    probe = probe.sort_values(names, kind="mergesort").reset_index(drop=True)
-    probe.insert(0, "vec_id", np.arange(len(probe), dtype=np.int64))
-    return probe
-
-
-def fit_forest(vectors: pd.DataFrame, names: list[str], n_trees: int = 200, seed: int = 42,
-               max_samples: int = 256) -> DataFrame:
-    """Grow ``n_trees`` isolation trees in parallel; returns the node table."""
-    spark = _spark()
-    counts = vectors["n"].to_numpy().astype(np.int64)
-    n_rows = int(counts.sum())
-    psi = min(max_samples, n_rows)
-    max_depth = int(math.ceil(math.log2(max(psi, 2))))
-    bc = spark.sparkContext.broadcast((vectors[names].to_numpy(dtype=np.float64), counts))
-
-    def grow(batches):
-        V, cnt = bc.value
-        for pdf in batches:
-            out = []
-            for t in pdf["id"].tolist():
-                rng = np.random.default_rng([seed, int(t)])
-                take = rng.multivariate_hypergeometric(cnt, psi)
-                X = np.repeat(V, take, axis=0)
-                out += [(int(t), *node) for node in grow_tree(X, rng, max_depth)]
-            yield pd.DataFrame(out, columns=["tree_id", "node_id", "feature", "threshold",
-                                             "left", "right", "size", "depth"])
-
-    ids = spark.range(n_trees).repartition(min(n_trees, spark.sparkContext.defaultParallelism))
-    return ids.mapInPandas(grow, NODE_SCHEMA)
+def distinct_vectors(features: DataFrame, names: list[str]) -> DataFrame:
+    """Distinct feature vectors with their row counts ``n``."""
+    return features.groupBy(*names).agg(F.count(F.lit(1)).alias("n"))
 
 
-def score_vectors(nodes: DataFrame, vectors: pd.DataFrame, names: list[str], psi: int) -> DataFrame:
-    """Isolation score ``s = 2^(−E[h] / c(ψ))`` of every distinct vector."""
-    spark = _spark()
-    bc = spark.sparkContext.broadcast(vectors[names].to_numpy(dtype=np.float64))
-    ids = vectors["vec_id"].to_numpy()
+def sample_rows(vectors: DataFrame, names: list[str], n_trees: int, seed: int, max_samples: int) -> tuple[DataFrame, int]:
+    """``tree_id`` and ``x``, the vectors of the rows that each tree draws, and ψ.
 
-    def per_tree(pdf: pd.DataFrame) -> pd.DataFrame:
-        h = path_lengths(pdf, bc.value)
-        return pd.DataFrame({"vec_id": ids, "h": h})
-
-    paths = nodes.groupBy("tree_id").applyInPandas(per_tree, "vec_id long, h double")
-    c = avg_path(psi)
-    return paths.groupBy("vec_id").agg(F.avg("h").alias("mean_h")).select(
-        "vec_id", F.pow(F.lit(2.0), -F.col("mean_h") / F.lit(c)).alias("s"))
+    Only the slices' row totals and the drawn row numbers pass through the driver.
+    """
+    spark = vectors.sparkSession
+    sliced = vectors.withColumn("slice", F.pmod(F.xxhash64(*names), F.lit(SLICES)).cast("int"))
+    totals = sliced.groupBy("slice").agg(F.sum("n").alias("n")).orderBy("slice").collect()
+    ends = np.cumsum([r["n"] for r in totals], dtype=np.int64)
+    n_rows = int(ends[-1]) if totals else 0
+    psi = min(max_samples, n_rows)
+    drawn = []
+    for t in range(n_trees if n_rows else 0):
+        rows = np.random.default_rng([seed, t]).choice(n_rows, psi, replace=False)
+        at = np.searchsorted(ends, rows, "right")
+        drawn += [(t, int(totals[a]["slice"]), int(r - (ends[a] - totals[a]["n"]))) for a, r in zip(at, rows)]
+    picks = spark.createDataFrame(drawn, "tree_id long, slice int, row long")
+    running = sliced.withColumn("end", F.sum("n").over(Window.partitionBy("slice").orderBy(*names)))
+    found = picks.join(running, (picks["slice"] == running["slice"]) & (F.col("row") < F.col("end"))
+                       & (F.col("row") >= F.col("end") - F.col("n")))
+    return found.select("tree_id", F.array(*names).alias("x")), psi
+
+
+def fit_forest(vectors: DataFrame, names: list[str], n_trees: int = 200, seed: int = 42,
+               max_samples: int = 256) -> tuple[DataFrame, int]:
+    """The node table of ``n_trees`` isolation trees, and ψ; without rows there are no nodes."""
+    samples, psi = sample_rows(vectors, names, n_trees, seed, max_samples)
+    max_depth = int(math.ceil(math.log2(max(psi, 2))))
 
+    def grow(pdf: pd.DataFrame) -> pd.DataFrame:
+        t = int(pdf["tree_id"].iloc[0])
+        nodes = grow_tree(np.stack(pdf["x"].to_list()), np.random.default_rng([seed, t, 1]), max_depth)
+        return pd.DataFrame([(t, *node) for node in nodes],
+                            columns=["tree_id", "node_id", "feature", "threshold", "left", "right", "size", "depth"])
+
+    return samples.groupBy("tree_id").applyInPandas(grow, NODE_SCHEMA), psi
+
+
+def mean_path(trees: list[pd.DataFrame], X: np.ndarray) -> np.ndarray:
+    """Mean path length E[h(x)] of every row of ``X`` over the trees (nodes in order of their ids)."""
+    total = np.zeros(len(X))
+    for tree in trees:
+        feature, threshold, left, right = (tree[c].to_numpy() for c in ("feature", "threshold", "left", "right"))
+        length = tree["depth"].to_numpy() + np.array([avg_path(s) for s in tree["size"]])
+        at = np.zeros(len(X), np.int64)
+        while (inner := feature[at] >= 0).any():
+            goes_left = X[np.arange(len(X)), feature[at]] < threshold[at]
+            at = np.where(inner, np.where(goes_left, left[at], right[at]), at)
+        total += length[at]
+    return total / len(trees)
+
+
+def score_vectors(nodes: DataFrame, vectors: DataFrame, names: list[str], psi: int) -> DataFrame:
+    """``vectors`` with their isolation score ``s = 2^(−E[h] / c(ψ))``; null when there are no trees."""
+    if psi == 0:
+        return vectors.withColumn("s", F.lit(None).cast("double"))
+    table = nodes.toPandas().sort_values(["tree_id", "node_id"])
+    trees = [tree for _, tree in table.groupby("tree_id")]
+    scale = avg_path(psi) or 1.0
+
+    def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            yield pdf.assign(s=2.0 ** (-mean_path(trees, pdf[names].to_numpy(np.float64)) / scale))
 
-def offset(scored: DataFrame, vectors_df: DataFrame, contamination: float = 0.15) -> float:
-    """The (1 − contamination) percentile of s over all rows (vectors weighted by count)."""
-    row = scored.join(vectors_df.select("vec_id", "n"), "vec_id").agg(
-        F.percentile(F.col("s"), F.lit(1.0 - contamination), F.col("n")).alias("q")).first()
-    return float(row["q"])
+    kept = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in vectors.schema)
+    return vectors.mapInPandas(score, f"{kept}, s double")
 
 
-def _spark():
-    from pyspark.sql import SparkSession
-    return SparkSession.getActiveSession()
+def offset(scored: DataFrame, contamination: float = 0.15) -> float | None:
+    """The (1 − contamination) percentile of ``s`` over all rows (vectors weighted by ``n``)."""
+    return scored.agg(F.percentile("s", F.lit(1.0 - contamination), F.col("n")).alias("q")).first()["q"]

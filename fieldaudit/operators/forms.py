@@ -54,14 +54,15 @@ def apply_aliases(forms: DataFrame, aliases: dict[str, str]) -> DataFrame:
     return out.drop(*drop)
 
 
-def defect_feature_columns(rules: RuleSet, columns: list[str] | set[str]) -> list[Column]:
+def defect_feature_columns(rules: RuleSet, columns: list[str] | set[str], strict: bool = False) -> list[Column]:
     """Defect features of one form row, 1.0 meaning defective.
 
     missing__F per required field, short__F per minimum length, ltmin__F per
     numeric minimum (a blank is a defect here), url_contains__F per link
     rule (1.0 when no expected substring is found), false__F per
-    expected-true field (1.0 for 'false' or '0'), then the share of missing
-    required fields and the sum of all features including that share.
+    expected-true field (1.0 for 'false' or '0'; when ``strict``, for all but
+    an explicit yes), then the share of missing required fields and the sum of
+    all features including that share.
     """
     columns = set(columns)
 
@@ -84,8 +85,8 @@ def defect_feature_columns(rules: RuleSet, columns: list[str] | set[str]) -> lis
         c = F.lit(1.0) if f not in columns else flag(~T.contains_any(f, spec.contains_any))
         feats.append((f"url_contains__{f}", c))
     for f in rules.expected_true:
-        c = F.lit(1.0) if f not in columns else flag(
-            F.coalesce(F.lower(F.col(f)).isin("false", "0"), F.lit(False)))
+        said_no = F.coalesce(F.lower(F.col(f)).isin("false", "0"), F.lit(False))
+        c = F.lit(1.0) if f not in columns else flag(~T.is_true_word(f) if strict else said_no)
         feats.append((f"false__{f}", c))
     missing = [c for name, c in feats if name.startswith("missing__")]
     share = F.lit(0.0)

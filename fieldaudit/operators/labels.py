@@ -15,8 +15,6 @@ from fieldaudit.functions import text as T
 
 LABEL_COLUMN_NAMES = ("label_codes", "labels", "codes")
 ID_COLUMN = "report_id"
-MAX_FIELDS = 8
-_FIELDS_SCHEMA = ", ".join(f"c{i} STRING" for i in range(MAX_FIELDS))
 
 
 def repair_line(line: Column) -> Column:
@@ -26,13 +24,19 @@ def repair_line(line: Column) -> Column:
     return F.when(wrapped, F.substring(s, F.lit(2), F.length(s) - 2)).otherwise(s)
 
 
-def _fields(line: Column, sep: str) -> Column:
-    parsed = F.from_csv(line, _FIELDS_SCHEMA, {"sep": sep})
-    return F.array(*[parsed[f"c{i}"] for i in range(MAX_FIELDS)])
+def _fields(line: Column, sep: str, width: int) -> Column:
+    parsed = F.from_csv(line, ", ".join(f"c{i} STRING" for i in range(width)), {"sep": sep})
+    return F.array(*[parsed[f"c{i}"] for i in range(width)])
 
 
-def _fields_by(sep: Column, line: Column) -> Column:
-    return F.when(sep == ";", _fields(line, ";")).otherwise(_fields(line, ","))
+def _fields_by(sep: Column, line: Column, width: int) -> Column:
+    return F.when(sep == ";", _fields(line, ";", width)).otherwise(_fields(line, ",", width))
+
+
+def header_width(cleaned: DataFrame) -> int:
+    """The most fields that any file's header line can hold."""
+    separators = F.greatest(*[F.regexp_count("line", F.lit(s)) for s in ",;"])
+    return (cleaned.where(F.col("line_no") == 0).agg(F.max(separators)).first()[0] or 0) + 1
 
 
 def split_codes(codes: Column) -> Column:
@@ -41,7 +45,7 @@ def split_codes(codes: Column) -> Column:
     return F.filter(parts, lambda x: x != "")
 
 
-def file_layouts(cleaned: DataFrame) -> DataFrame:
+def file_layouts(cleaned: DataFrame, width: int) -> DataFrame:
     """Per file: delimiter and 1-based positions of the id and code columns (0 = absent).
 
     The delimiter is ';' when the header holds more ';' than ','.
@@ -49,7 +53,7 @@ def file_layouts(cleaned: DataFrame) -> DataFrame:
     line = F.col("line")
     sep = F.when(F.regexp_count(line, F.lit(";")) > F.regexp_count(line, F.lit(",")),
                  F.lit(";")).otherwise(F.lit(","))
-    names = _fields_by(sep, line)
+    names = _fields_by(sep, line, width)
     code_pos = F.coalesce(*[F.nullif(F.array_position(names, n), F.lit(0))
                             for n in LABEL_COLUMN_NAMES], F.lit(0))
     return (cleaned.where(F.col("line_no") == 0)
@@ -67,9 +71,10 @@ def parse_label_lines(lines: DataFrame) -> DataFrame:
     """
     cleaned = (lines.select("file", "line_no", repair_line(F.col("line")).alias("line"))
                     .where(F.col("line") != ""))
-    data = cleaned.where(F.col("line_no") > 0).join(file_layouts(cleaned), "file", "left") \
+    width = header_width(cleaned)
+    data = cleaned.where(F.col("line_no") > 0).join(file_layouts(cleaned, width), "file", "left") \
                   .fillna(0, ["id_pos", "code_pos"])
-    fields = _fields_by(F.col("sep"), F.col("line"))
+    fields = _fields_by(F.col("sep"), F.col("line"), width)
     missing_column = (F.col("id_pos") == 0) | (F.col("code_pos") == 0)
     raw_id = F.when(F.col("id_pos") > 0, F.try_element_at(fields, F.col("id_pos")))
     raw_codes = F.when(F.col("code_pos") > 0, F.try_element_at(fields, F.col("code_pos")))

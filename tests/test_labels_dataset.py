@@ -64,3 +64,11 @@ def test_label_file_without_header_fails(spark):
     lines = spark.createDataFrame([("a.csv", 0, " "), ("a.csv", 1, "12,PUMP")], "file string, line_no long, line string")
     with pytest.raises(Exception, match="lacks a report_id"):
         parse_label_lines(lines).collect()
+
+
+def test_label_file_with_many_columns(spark):
+    from fieldaudit.operators.labels import parse_label_lines
+    # A label file made up for the test: both columns stand after the eighth.
+    lines = spark.createDataFrame([("a.csv", 0, "a,b,c,d,e,f,g,h,report_id,codes"), ("a.csv", 1, "1,2,3,4,5,6,7,8,12,PUMP")],
+                                  "file string, line_no long, line string")
+    assert [(r["report_id"], r["label_list"]) for r in parse_label_lines(lines).collect()] == [(12, ["PUMP"])]
