@@ -123,14 +123,14 @@ def text_findings(fields: DataFrame, keep: tuple[str, ...] = ("path", "report_id
     return fields.select(*keep, F.inline(arr))
 
 
-def structured_records(fields: DataFrame) -> DataFrame:
+def structured_records(fields: DataFrame, keep: tuple[str, ...] = ("path",)) -> DataFrame:
     """Nested record per document: times, attribute flag, four cue flags, excerpts."""
     flags = F.create_map(*[x for k in FLAG_KEYS for x in (F.lit(k), F.col(k))])
     excerpts = F.struct(
         F.substring("comments", 1, EXCERPT_CHARS).alias("comments"),
         F.substring(F.coalesce(F.col("attributes"), F.lit("")), 1, EXCERPT_CHARS).alias("attributes"),
     )
-    return fields.select("path", "report_id", "arrival", "departure", "total_time_spent",
+    return fields.select(*keep, "report_id", "arrival", "departure", "total_time_spent",
                          "attributes_filled", flags.alias("flags"), excerpts.alias("excerpts"))
 
 

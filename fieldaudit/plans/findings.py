@@ -19,6 +19,7 @@ from fieldaudit.operators import merge as M
 from fieldaudit.operators import scores as S
 from fieldaudit.operators import taxonomy as TX
 from fieldaudit.plans import documents as PD
+from fieldaudit.plans import forms as PF
 from fieldaudit.runtime import load, materialize, run_dir
 
 
@@ -112,6 +113,40 @@ def approx_label_score_quantiles(spark: SparkSession, tables_dir: str) -> DataFr
     return S.quantiles(latest_label_scores(spark, tables_dir))
 
 
+def merge_all(text_rows: DataFrame, form_rows: DataFrame, model_rows: DataFrame) -> DataFrame:
+    """One row per report, code and issue out of text-rule, form-rule and model findings.
+
+    Model rows win over rule rows, then higher confidence. ``n_form_rows``
+    counts the form rows with the finding, whichever row wins. The grouped
+    ``min_by`` combines before the shuffle, so a busy report stays small.
+    """
+    cols = ["report_id", "source", "label_code", "issue", "category", "action_request", "confidence", "rule_order"]
+    rows = text_rows.withColumn("on_form", F.lit(0)).unionByName(form_rows.withColumn("on_form", F.lit(1))) \
+        .select(*cols, "on_form") \
+        .unionByName(model_rows.select(*[c for c in cols if c in model_rows.columns], F.lit(0).alias("on_form")),
+                     allowMissingColumns=True)
+    rows = rows.where("report_id is not null").withColumns({c: F.coalesce(c, F.lit("")) for c in ("label_code", "issue")})
+    first = F.struct("source", -F.col("confidence"), "rule_order", "category", "action_request")
+    return (rows.groupBy("report_id", "label_code", "issue")
+                .agg(F.min_by(F.struct("source", "category", "action_request", "confidence", "rule_order"), first).alias("kept"),
+                     F.sum("on_form").alias("n_form_rows"))
+                .select("report_id", "label_code", "issue", "kept.*", "n_form_rows"))
+
+
+def complete_report_findings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Everything wrong with a report, from its text, its forms and the model; written in display order."""
+    number = lambda rows, c: rows.withColumn("report_id", T.first_digit_run(c))
+    text_rows = number(M.tag_rule_rows(PD.text_rule_findings(spark, tables_dir)), "report_id")
+    forms = [PF.score_rows(f, r).withColumn("path", F.col("source_file")) for f, r in (
+        (PF.quote_forms(spark, tables_dir), PF.V.QUOTE_RULES), (PF.service_forms(spark, tables_dir), PF.V.SERVICE_RULES))]
+    form_rows = number(M.tag_rule_rows(forms[0].unionByName(forms[1])), T.file_name("path"))
+    merged = merge_all(text_rows, form_rows, threshold_label_scores(spark, tables_dir))
+    out = merged.repartition("report_id").sortWithinPartitions(
+        "report_id", "source", F.desc("confidence"), "rule_order", "label_code", "issue")
+    return materialize(out, run_dir(spark, "complete_findings")).select(
+        "report_id", "label_code", "issue", "source", "category", "action_request", "confidence", "n_form_rows")
+
+
 # ---------------------------------------------------------------- per-report export
 
 EXPORT_SCHEMA = ST.StructType([ST.StructField("report_id", ST.LongType()),

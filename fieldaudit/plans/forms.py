@@ -7,7 +7,7 @@ reports). Findings carry the report number taken from the form's file name.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fieldaudit.functions import text as T
@@ -221,3 +221,28 @@ def approx_distinct_reports_per_material(spark: SparkSession, tables_dir: str,
     return (lines.groupBy(F.col("material_key").alias("material_code"))
                  .agg(F.count(F.lit(1)).alias("n_lines"),
                       F.approx_count_distinct("report_id", rsd).alias("approx_reports")))
+
+
+def normalized_codes(rows: DataFrame) -> DataFrame:
+    """Every stored spelling of a material code, its canonical code and that code's share of faulty lines.
+
+    The canonical code has no white space and is in upper case. Lines are
+    counted per spelling first, so a common code is a few rows when its
+    spellings meet.
+    """
+    validator_view = [T.null_tokens(f).alias(f) for f in V.QUOTE_RULES.fields]
+    flagged = F.size(V.findings_array(V.rule_checks(V.QUOTE_RULES, V.QUOTE_RULES.fields))) > 0
+    spelling = T.null_tokens("material_code", T.LOAD_NULL_TOKENS).alias("spelling")
+    counts = (rows.dropDuplicates().select(spelling, *validator_view).select("spelling", flagged.alias("flagged"))
+                  .where(~T.is_blank("spelling")).groupBy("spelling")
+                  .agg(F.count(F.lit(1)).alias("n_lines"), F.count_if("flagged").alias("n_flagged")))
+    same_code = Window.partitionBy("canonical_code")
+    return (counts.withColumn("canonical_code", F.upper(F.translate("spelling", T.WHITESPACE, "")))
+                  .withColumn("n_code_lines", F.sum("n_lines").over(same_code))
+                  .select(F.col("spelling").alias("material_code"), "canonical_code", "n_lines", "n_code_lines",
+                          (F.sum("n_flagged").over(same_code) / F.col("n_code_lines")).alias("code_flag_rate")))
+
+
+def material_code_normalization(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Canonical code of every spelling of a material code on the quote lines."""
+    return normalized_codes(load(spark, tables_dir, "quote_lines"))
