@@ -118,9 +118,15 @@ def apply_policy(ledger: DataFrame, policy: str = "v1") -> DataFrame:
 
 
 def keep_good(docs: DataFrame, policy: str = "v1", text: str = "text") -> DataFrame:
-    """The documents that fail no rule of the policy, with their columns as they are."""
+    """The documents that fail no rule of the policy, with their columns as they are.
+
+    The verdict passes through a generator, as Spark would copy all
+    measurements into a plain filter once for every use.
+    """
     rows = docs.select(F.struct("*").alias("row"), F.col(text).alias("text"))
-    return apply_policy(build_ledger(rows), policy).where("kept").select("row.*")
+    return apply_policy(build_ledger(rows), policy) \
+        .select(F.explode_outer(F.when(F.col("kept"), F.array(F.struct("row")))).alias("good")) \
+        .where("good is not null").select("good.row.*")
 
 
 def ablation(ledger: DataFrame, policy: str = "v1") -> DataFrame:
