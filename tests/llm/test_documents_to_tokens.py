@@ -136,21 +136,36 @@ def test_rule_measurements_and_policies(spark, odd):
     assert Counter(r["doc_id"] for r in kept.collect()) == Counter([1, 1, 2, 6])
 
 
-def test_language_model_sums_to_one(spark):
+@pytest.mark.parametrize("order", [2, 3])
+def test_language_model_sums_to_one(spark, tmp_path, order):
     texts = ["the cat sat on the mat", "the dog sat on the cat", "a cat and a dog", "the mat", None, ""]
     docs = spark.createDataFrame([(i, t, False) for i, t in enumerate(texts)], "doc_id long, text string, held_out boolean")
-    model = katz.Model(katz.count_words(docs, 4))
-    model.fit(katz.count_pairs(docs, spark.sparkContext.broadcast(model), 4))
-    seen = Counter()
+    model, entries = katz.Model(docs, f"{tmp_path}/model", 4, order), katz.Entries(np.zeros(0, np.uint64), np.zeros(0))
+    for table in model.tables:
+        for r in table.where("often is null").collect():
+            entries = entries.plus(np.frombuffer(r["x"], np.uint64), np.frombuffer(r["y"]))
     h, doc = katz._tokens(__import__("pyarrow").array(texts))
-    _, pair, _ = model.pairs(h, doc)
-    seen.update(pair.tolist())
-    for first in {p >> 20 for p in seen}:
-        every = np.array([first << 20 | c for c in range(model.rare + 1)], np.uint64)
-        total = (10 ** model.log_probability(every, np.array([seen[int(p)] for p in every]))).sum()
+    _, before = katz.sequences(h, doc, order)
+    every = np.append(np.unique(h), np.uint64(99))
+    for contexts in np.unique(np.stack(before, 1), axis=0):
+        ends = [every]
+        for k, context in enumerate(contexts):
+            ends.append(katz.longer(np.full(len(every), context), ends[-1]))
+        asked = katz.requests(ends, [np.full(len(every), c) for c in contexts])
+        hit, value = (np.array(v) for v in zip(*(entries.find(a) for a in asked)))
+        everywhere, common = (np.array(v) for v in zip(*(model.known.find(a) for a in asked)))
+        total = (10 ** katz.back_off(hit | everywhere, np.where(everywhere, common, value), model.unknown)).sum()
         assert total == pytest.approx(1, abs=1e-9)
 
 
+def test_language_model_keeps_pairs_of_all_words(spark):
+    n, some = 150_000, range(0, 150_000, 100)
+    rows = [(0, " ".join(f"a{i} b{i}" for i in range(n)))] + [(1 + i, f"a{i} b{i}") for i in some] + [(n + 1 + i, f"a{i} b{i + 1}") for i in some]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    scores = by_id(katz.score_documents(docs, docs["doc_id"] > 0), "score")
+    assert all(scores[1 + i] > scores[n + 1 + i] for i in some)
+
+
 def test_language_model_odd_rows(odd):
     rows = by_id(katz.score_documents(odd, odd["doc_id"] == 2), "held_out", "n_tokens", "n_known")
     assert rows[3] == rows[4] == rows[5] == (False, 1, 1)
