@@ -2,9 +2,10 @@
 
 Strict patterns with checks (number ranges, digit counts, card checksums) give
 the certain spans. Wider generators propose more candidates; boosted trees
-score them by format and context, and those above a calibrated threshold are
-added. The trees learn from the corpus: a candidate that equals a certain span
-is a positive example, one that fails its check a negative one.
+score them by format, context and check, and those above their kind's
+calibrated threshold are added. The trees learn from the corpus: a candidate
+whose normalised form passes its check is a positive example, any other a
+negative one, however common its form is.
 
 Positions count characters, ends exclusive. A null or empty text has no spans,
 repeated rows get equal ones, and an empty table gives an empty result. The
@@ -14,6 +15,7 @@ columns ``certain``, ``spans`` and ``candidates`` replace input columns of those
 from __future__ import annotations
 
 import math
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -29,11 +31,11 @@ STRICT = {
     "phone": r"\+[0-9][ ().0-9-]+[0-9]",
 }
 WIDE = {
-    "email": r"[A-Za-z0-9._%+-]++ ?(?:@|\(at\)|\[at\]) ?[A-Za-z0-9-]++(?: ?(?:\.|\(dot\)|\[dot\]) ?[A-Za-z0-9-]++)++",
+    "email": r"[A-Za-z0-9._%+-]++(?:@| @ | ?(?:\(at\)|\[at\]) ?)[A-Za-z0-9-]++(?:(?:\.| \. | ?(?:\(dot\)|\[dot\]) ?)[A-Za-z0-9-]++)++",
     "card": r"(?<![0-9])[0-9]{4}[ .-]?[0-9]{4}[ .-]?[0-9]{4}[ .-]?[0-9]{2,7}(?![0-9])",
     "phone": r"(?<![0-9])(?:\+?[0-9]{1,3}[ .-])?\(?[0-9]{3}\)?[ .-][0-9]{3}[ .-][0-9]{4}(?![0-9])",
 }
-FEATURES = ("kind", "digits", "length", "separators", "sign", "before", "after")
+FEATURES = ("kind", "digits", "length", "separators", "sign", "before", "after", "check")
 PRECISION = 0.95
 _MARK = "\u0001"
 
@@ -71,6 +73,13 @@ def _valid(kind: str, said: Column) -> Column:
     }[kind]
 
 
+def _plausible(kind: str, said: Column) -> Column:
+    """The check of a wide candidate. A dot between blanks mostly ends a sentence, unless a common domain ending follows."""
+    if kind == "email":
+        return ~F.contains(said, F.lit(" . ")) | said.rlike(r" \. (?:com|org|net|edu|gov|info)$")
+    return _valid(kind, said)
+
+
 def find_candidates(docs: DataFrame, text: str = "text") -> DataFrame:
     """Add ``certain`` spans and the wider ``candidates`` with their features."""
     body = F.coalesce(F.col(text), F.lit(""))
@@ -78,7 +87,7 @@ def find_candidates(docs: DataFrame, text: str = "text") -> DataFrame:
     out = out.withColumns({f"_{k}": _matches(body, k, p) for k, p in STRICT.items()} | {f"_wide_{k}": _matches(body, k, p) for k, p in WIDE.items()})
     certain = F.sort_array(F.concat(*[_checked(k) for k in KINDS]))
 
-    def described(s: Column) -> Column:
+    def described(kind: str, s: Column) -> Column:
         char = lambda at: F.when(at < 1, F.lit("edge")).otherwise(F.regexp_replace(F.regexp_replace(F.regexp_replace(
             F.substr(body, at, F.lit(1)), r"^\s$", "blank"), r"^\p{L}$", "letter"), r"^[0-9]$", "digit"))
         return F.struct(
@@ -87,9 +96,10 @@ def find_candidates(docs: DataFrame, text: str = "text") -> DataFrame:
             F.least(F.regexp_count(s["said"], F.lit("[^0-9A-Za-z]")), F.lit(9)).alias("separators"),
             F.substr(s["said"], F.lit(1), F.lit(1)).isin("+", "(").cast("int").alias("sign"),
             F.when(char(s["start"]).isin("blank", "edge"), 0).otherwise(1).alias("before"),
-            F.when(char(s["end"] + 1).isin("blank", ""), 0).otherwise(1).alias("after"))
+            F.when(char(s["end"] + 1).isin("blank", ""), 0).otherwise(1).alias("after"),
+            _plausible(kind, s["said"]).cast("int").alias("check"))
 
-    wide = F.transform(F.concat(*[F.col(f"_wide_{k}") for k in WIDE]), described)
+    wide = F.concat(*[F.transform(f"_wide_{k}", partial(described, k)) for k in WIDE])
     return out.withColumns({"certain": certain, "candidates": wide}).drop(
         *(f"_{k}" for k in STRICT), *(f"_wide_{k}" for k in WIDE))
 
@@ -116,7 +126,8 @@ class BoostedTrees:
             self.trees.append(tree)
             score = [s + rate * self._value(tree, x) for s, (x, _, _) in zip(score, table)]
         self.rate = rate
-        self.threshold = self._calibrated(table, score)
+        kinds = {x[0] for x, _, _ in table}
+        self.thresholds = {k: self._calibrated([(s, g, b) for s, (x, g, b) in zip(score, table) if x[0] == k]) for k in kinds}
 
     @staticmethod
     def _leaf(rows: list) -> float:
@@ -140,30 +151,31 @@ class BoostedTrees:
         return tree[0]
 
     @staticmethod
-    def _calibrated(table: list, score: list[float]) -> float:
-        """The lowest score from which at least ``PRECISION`` of the examples are good."""
-        good = every = 0
+    def _calibrated(scored: list[tuple[float, int, int]]) -> float:
+        """The lowest score down to which at least ``PRECISION`` of the examples of every score are good."""
         threshold = math.inf
-        for s, (_, g, b) in sorted(zip(score, table), reverse=True):
-            good, every = good + g, every + g + b
-            threshold = s if good >= PRECISION * every else threshold
+        for s, good, bad in sorted(scored, reverse=True):
+            if good < PRECISION * (good + bad):
+                break
+            threshold = s
         return threshold
 
     def accepts(self, c: Column) -> Column:
-        """Whether a candidate's score reaches the threshold."""
+        """Whether a candidate's score reaches the threshold of its kind."""
         def sql(tree: tuple) -> Column:
             return F.lit(float(tree[0])) if len(tree) == 1 else F.when(c[FEATURES[tree[0]]] < tree[1], sql(tree[2])).otherwise(sql(tree[3]))
-        if not self.trees or math.isinf(self.threshold):
+        limits = [(k, t) for k, t in sorted(self.thresholds.items()) if not math.isinf(t)]
+        if not limits:
             return F.lit(False)
-        return sum((sql(t) for t in self.trees[1:]), sql(self.trees[0])) * self.rate >= self.threshold - 1e-9
+        limit = F.element_at(F.create_map(*[F.lit(v) for k, t in limits for v in (k, t - 1e-9)]), c["kind"])
+        return F.coalesce(sum((sql(t) for t in self.trees[1:]), sql(self.trees[0])) * self.rate >= limit, F.lit(False))
 
 
 def fit(candidates: DataFrame) -> BoostedTrees:
     """Learn from all candidates; they are counted per distinct feature vector first."""
-    each = candidates.select("certain", F.explode_outer("candidates").alias("c")).where("c is not null")
-    good = F.exists("certain", lambda s: (s["start"] == F.col("c.start")) & (s["end"] == F.col("c.end")))
-    rows = each.select(*[F.col(f"c.{f}") for f in FEATURES], good.alias("good")).groupBy(*FEATURES).agg(
-        F.count_if("good").alias("n_good"), F.count_if(~F.col("good")).alias("n_bad")).collect()
+    each = candidates.select(F.explode("candidates").alias("c"))
+    rows = each.groupBy(*[F.col(f"c.{f}").alias(f) for f in FEATURES]).agg(
+        F.count_if(F.col("c.check") == 1).alias("n_good"), F.count_if(F.col("c.check") == 0).alias("n_bad")).collect()
     return BoostedTrees(sorted((tuple(r[:len(FEATURES)]), r["n_good"], r["n_bad"]) for r in rows))
 
 

@@ -112,6 +112,18 @@ def test_personal_data_is_found_and_redacted(spark):
     assert pii.redact(docs.limit(0)).count() == 0
 
 
+def test_personal_data_does_not_depend_on_how_common_a_form_is(spark):
+    # Addresses and numbers are made up for the test.
+    private = ["555-123-4567", "jo(at)example(dot)org", "jo @ example.org", "4111.1111.1111.1111"]
+    fine = ["4111 1111 1111 1112", "look @ this . It"]
+    for common in (*private, *fine, "jo@example.org"):
+        texts = [f"Say {t} today" for t in [*private, *fine, *[common] * 200]]
+        docs = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")
+        clean = by_id(pii.redact(docs), "text")
+        assert [clean[i][0] == t for i, t in enumerate(texts[:6])] == [False] * 4 + [True] * 2
+        assert clean[0][0] == "Say [PHONE] today" and clean[1][0] == clean[2][0] == "Say [EMAIL] today"
+
+
 def test_benchmark_hits(spark, odd):
     items = spark.createDataFrame([(1, "New owners opened: a small BAKERY there"), (2, None), (3, "mill by the sea")], "item_id long, text string")
     rows = by_id(decontamination.find_hits(odd, items), "n_words", "n_hit", "items")
