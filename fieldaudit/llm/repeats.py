@@ -4,7 +4,9 @@ Each window of ``length`` bytes picks, by its content alone, one anchor: the
 half-length string in it with the smallest hash. Equal windows pick equal
 anchors, so only anchors are counted over the corpus, about one per hundred
 bytes. Around anchors that occur twice or more, every window is compared by
-hash, which gives the removed runs to the byte.
+hash, which gives the removed runs to the byte. The texts around one anchor
+meet in one task; those around a very common anchor stay where they are, and
+only the hashes of their windows meet, spread over all tasks.
 
 Texts are read as UTF-8 bytes and windows never cross texts. A null text is
 empty. Rows that share a ``doc_id`` must hold equal texts; each counts as an
@@ -18,15 +20,20 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fieldaudit.llm.hashing import _BYTES, SLICE_BYTES, _power_table, mix, slices
+from fieldaudit.llm.hashing import _BYTES, SLICE_BYTES, _power_table, mix, packed_by_bucket, slices
 from fieldaudit.runtime import materialize, run_dir
 
 LENGTH = 400
-#: Occurrences of one anchor that a task compares, copies included; more are dealt out by window offset.
-TOGETHER = 1 << 20
+#: Occurrences of one anchor that a task compares, copies included; of more common anchors only window hashes meet.
+TOGETHER = 1 << 14
+
+_REQUEST, _REPLY, _CONTEXTS = range(3)
+_SEVERAL = np.uint32(0xFFFFFFFF)
+_ROW = "bucket int, kind int, slice long, x binary, y binary"
 
 
 def _sums(data: np.ndarray) -> np.ndarray:
@@ -84,7 +91,7 @@ def _all_anchors(docs: DataFrame, length: int) -> DataFrame:
 def _whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Table, pa.Table]]:
     """Contexts without their copies, cut between anchors, and all contexts that have copies.
 
-    Rows come sorted by anchor, part and digest, so copies are neighbours.
+    Rows come sorted by anchor and digest, so copies are neighbours.
     """
     last = held = None
     for batch in batches:
@@ -92,15 +99,14 @@ def _whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Table,
         rows = new if last is None else pa.concat_tables([last, new])
         if not new.num_rows:
             continue
-        key = np.stack([rows[c].to_numpy().astype(np.int64) for c in ("anchor", "part", "digest")])
+        key = np.stack([rows[c].to_numpy().astype(np.int64) for c in ("anchor", "digest")])
         copy = np.concatenate([[False], (key[:, 1:] == key[:, :-1]).all(0)])
-        either = (copy | np.append(copy[1:], False)) & (key[1] == 0)
+        either = copy | np.append(copy[1:], False)
         fresh = rows.filter(pa.array(~copy)).slice(0 if last is None else 1)
         held = fresh if held is None else pa.concat_tables([held, fresh])
         last, done = rows.slice(rows.num_rows - 1), held.slice(0, 0)
         if held["context"].nbytes > SLICE_BYTES:
-            group = np.stack([held[c].to_numpy().astype(np.int64) for c in ("anchor", "part")])
-            edges = np.flatnonzero((group[:, 1:] != group[:, :-1]).any(0)) + 1
+            edges = np.flatnonzero(np.diff(held["anchor"].to_numpy())) + 1
             if len(edges):
                 done, held = held.slice(0, edges[-1]), held.slice(edges[-1])
         yield done, rows.filter(pa.array(either))
@@ -123,14 +129,9 @@ def _repeated_runs(length: int):
 
     def compare(table: pa.Table) -> pa.RecordBatch:
         data, offsets = _bytes(table["context"].combine_chunks())
-        part, parts = table["part"].to_numpy(), table["parts"].to_numpy()
         size = np.diff(offsets) - length + 1
         row = np.repeat(np.arange(len(size)), size)
         start = np.arange(len(row)) - np.repeat(np.cumsum(size) - size, size)
-        # Equal windows lie equally far before their anchor, so they meet in one part.
-        shift = table["ahead"].to_numpy()[row] - start
-        mine = (shift % parts[row]) == part[row]
-        row, start = row[mine], start[mine]
         # Windows are compared with those of their own anchor only.
         h = _hashes(_sums(data), offsets[row] + start, length) ^ mix(table["anchor"].to_numpy().view(np.uint64))[row]
         order = np.argsort(h)
@@ -149,30 +150,107 @@ def _repeated_runs(length: int):
     return run
 
 
+def spread_windows(contexts: DataFrame, length: int, n_buckets: int) -> DataFrame:
+    """Hashes of all windows of ``contexts``, each once per slice, packed by bucket; and what is known within the slice."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for i, batch in enumerate(slices(batches, "context")):
+            own = (TaskContext.get().partitionId() << 32) + i
+            coded = batch.column("context").dictionary_encode()
+            which = coded.indices.to_numpy()
+            data, offsets = _bytes(coded.dictionary)
+            size = np.diff(offsets) - length + 1
+            row = np.repeat(np.arange(len(size)), size)
+            start = np.arange(len(row)) - np.repeat(np.cumsum(size) - size, size)
+            h, cell, at = np.unique(_hashes(_sums(data), offsets[row] + start, length), return_index=True, return_inverse=True)
+            several = np.bincount(at, np.bincount(which)[row]) > 1
+            about = np.stack([batch.column("doc_id").to_numpy(), batch.column("first").to_numpy(), which, size[which]], 1).astype(np.int64)
+            rows = [(own % n_buckets, _CONTEXTS, own, about.tobytes(), np.packbits(several[at]).tobytes())]
+            rows += [(b, _REQUEST, own, *c) for b, c in packed_by_bucket(
+                (h % np.uint64(n_buckets)).astype(np.int64), [h, np.where(several, _SEVERAL, cell.astype(np.uint32))], n_buckets)]
+            yield _rows(rows)
+
+    return contexts.select("doc_id", "first", "context").mapInArrow(run, _ROW)
+
+
+def _rows(rows: list[tuple]) -> pa.RecordBatch:
+    kinds = (pa.int32(), pa.int32(), pa.int64(), pa.binary(), pa.binary())
+    return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], ["bucket", "kind", "slice", "x", "y"])
+
+
+def _spread_runs(contexts: DataFrame, length: int, n_buckets: int) -> DataFrame:
+    """Runs of repeated bytes in the contexts of very common anchors."""
+    def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        asked = []
+        for batch in batches:
+            for row in zip(*(batch.column(c).to_pylist() for c in ("bucket", "kind", "slice", "x", "y"))):
+                if row[1] == _REQUEST:
+                    asked.append((row[2], np.frombuffer(row[3], np.uint64), np.frombuffer(row[4], np.uint32)))
+                else:
+                    yield _rows([row])
+        if asked:
+            _, at = np.unique(np.concatenate([h for _, h, _ in asked]), return_inverse=True)
+            cell = np.concatenate([c for _, _, c in asked])
+            again = (np.bincount(at, np.where(cell == _SEVERAL, 2, 1)) > 1)[at] & (cell != _SEVERAL)
+            edge = 0
+            for own, h, c in asked:
+                yield _rows([(0, _REPLY, own, c[again[edge:edge + len(h)]].tobytes(), b"")])
+                edge += len(h)
+
+    def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        about, cells = {}, {}
+        for batch in batches:
+            for kind, own, x, y in zip(*(batch.column(c).to_pylist() for c in ("kind", "slice", "x", "y"))):
+                if kind == _CONTEXTS:
+                    about[own] = (np.frombuffer(x, np.int64).reshape(-1, 4), np.frombuffer(y, np.uint8))
+                else:
+                    cells.setdefault(own, []).append(np.frombuffer(x, np.uint32))
+        for own, (rows, bits) in about.items():
+            doc, first, which, size = rows.T
+            sizes = np.zeros(which.max() + 1, np.int64)
+            sizes[which] = size
+            edges = np.concatenate([[0], np.cumsum(sizes)])
+            repeated = np.unpackbits(bits, count=edges[-1]).astype(bool)
+            repeated[np.concatenate(cells.get(own, [np.zeros(0, np.uint32)]))] = True
+            runs = []
+            for a, b in zip(edges, edges[1:]):
+                turns = np.flatnonzero(np.diff(np.concatenate([[False], repeated[a:b], [False]]).astype(np.int8)))
+                runs.append(turns.reshape(-1, 2) + [0, length - 1])
+            n = np.array([len(r) for r in runs])[which]
+            if n.sum():
+                found = np.concatenate([runs[w] for w in which]) + np.repeat(first, n)[:, None]
+                yield pa.RecordBatch.from_arrays([pa.array(np.repeat(doc, n)), *(pa.array(c.astype(np.int32)) for c in found.T)], ["doc_id", "begin", "end"])
+
+    return spread_windows(contexts, length, n_buckets).repartitionById(n_buckets, "bucket").mapInArrow(meet, _ROW) \
+        .repartition(n_buckets, "slice").mapInArrow(mark, "doc_id long, begin int, end int")
+
+
 def find_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """``doc_id`` and ``runs``, the byte ranges to remove, of every text that has any."""
     spark, out = docs.sparkSession, run_dir(docs.sparkSession, "repeats")
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     found = materialize(_all_anchors(docs, length), f"{out}/anchors")
-    often = found.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    places = found.join(often, "anchor").groupBy("doc_id").agg(F.collect_list(F.struct("anchor", "first", "last", "ahead", "n")).alias("places"))
+    often = materialize(found.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1"), f"{out}/often")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
             rows = []
             for doc, text, places in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "text", "places"))):
                 text = text.encode()
-                rows += [(p["anchor"], doc, p["first"], p["ahead"], p["n"], text[p["first"]:p["last"] + length]) for p in places]
-            columns = zip(*rows) if rows else [[]] * 6
-            kinds = (pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.int64(), pa.binary())
-            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], ["anchor", "doc_id", "first", "ahead", "n", "context"])
-
-    contexts = docs.join(places, "doc_id").mapInArrow(cut, "anchor long, doc_id long, first int, ahead int, n long, context binary")
-    parts = F.least(F.ceil(F.col("n") / TOGETHER), F.lit(length // 2)).cast("int")
-    dealt = contexts.withColumn("parts", parts).withColumn("part", F.explode_outer(F.sequence(F.lit(0), F.col("parts") - 1))) \
-                    .withColumn("digest", F.xxhash64("context", "ahead"))
+                rows += [(p["anchor"], doc, p["first"], p["ahead"], text[p["first"]:p["last"] + length]) for p in places]
+            columns = zip(*rows) if rows else [[]] * 5
+            kinds = (pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.binary())
+            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], ["anchor", "doc_id", "first", "ahead", "context"])
+
+    def around(chosen: DataFrame) -> DataFrame:
+        places = found.join(chosen, "anchor").groupBy("doc_id").agg(F.collect_list(F.struct("anchor", "first", "last", "ahead")).alias("places"))
+        return docs.join(places, "doc_id").mapInArrow(cut, "anchor long, doc_id long, first int, ahead int, context binary")
+
     n_buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    runs = dealt.repartition(n_buckets, "anchor", "part").sortWithinPartitions("anchor", "part", "digest").mapInArrow(_repeated_runs(length), "doc_id long, begin int, end int")
+    runs = around(often.where(F.col("n") <= TOGETHER)).withColumn("digest", F.xxhash64("context", "ahead")) \
+        .repartition(n_buckets, "anchor").sortWithinPartitions("anchor", "digest").mapInArrow(_repeated_runs(length), "doc_id long, begin int, end int")
+    common = often.where(F.col("n") > TOGETHER)
+    if not common.isEmpty():
+        runs = runs.union(_spread_runs(materialize(around(common), f"{out}/common"), length, n_buckets))
     return runs.groupBy("doc_id").agg(F.sort_array(F.collect_set(F.struct("begin", "end"))).alias("runs"))
 
 

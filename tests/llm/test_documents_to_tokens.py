@@ -65,8 +65,9 @@ def test_near_duplicates_odd_rows(spark, odd):
     assert jaccard.link_documents(odd.limit(0)).count() == 0
 
 
-@pytest.mark.parametrize("seed", [1, 2])
-def test_repeats_equal_all_windows(spark, seed):
+@pytest.mark.parametrize("seed,together", [(1, None), (2, None), (1, 2), (2, 5)])
+def test_repeats_equal_all_windows(spark, monkeypatch, seed, together):
+    monkeypatch.setattr(repeats, "TOGETHER", together or repeats.TOGETHER)
     length, rng = 24, random.Random(seed)
     passages = ["".join(rng.choice("abé ") for _ in range(rng.randint(10, 60))) for _ in range(12)]
     texts = ["".join(rng.choice(passages) if rng.random() < 0.3 else rng.choice("xyz") for _ in range(rng.randint(0, 30))) for _ in range(40)]
@@ -80,6 +81,15 @@ def test_repeats_equal_all_windows(spark, seed):
     assert {k: (bytes(v[0]), *v[1:]) for k, v in by_id(found, "kept", "n_removed", "n_spans").items()} == want
 
 
+def test_windows_around_one_passage_spread_over_tasks(spark):
+    rng = random.Random(3)
+    edge = lambda: bytes(rng.choices(b"abcdefgh", k=100))
+    contexts = spark.createDataFrame([(i, 0, edge() + b"common passage" + edge()) for i in range(300)], "doc_id long, first int, context binary")
+    rows = repeats.spread_windows(contexts, 40, 8).where("kind = 0").selectExpr("bucket", "length(x) as size").groupBy("bucket").sum("size").collect()
+    sizes = [r[1] for r in rows]
+    assert len(sizes) == 8 and max(sizes) < 1.2 * min(sizes)
+
+
 def test_repeats_odd_rows(odd):
     found = repeats.remove_repeats(odd, 40)
     assert found.count() == odd.count()
