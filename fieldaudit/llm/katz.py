@@ -30,7 +30,7 @@ from fieldaudit.llm.hashing import hashed_words, mix, packed_by_bucket, slices
 from fieldaudit.runtime import materialize, run_dir
 
 #: Words of the longest counted sequence.
-ORDER = 2
+ORDER = 3
 #: Counts up to this are discounted.
 DISCOUNTED = 5
 #: Entries with at least this part of all tokens are known to every task; there are at most so many per order.

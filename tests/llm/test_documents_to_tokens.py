@@ -188,6 +188,13 @@ def test_language_model_keeps_pairs_of_all_words(spark):
     assert all(scores[1 + i] > scores[n + 1 + i] for i in some)
 
 
+def test_language_model_uses_two_words_before(spark):
+    texts = ["a b c", "x b d"] * 10 + ["a b c", "a b d"]
+    docs = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")
+    scores = by_id(katz.score_documents(docs, docs["doc_id"] >= 20), "score")
+    assert scores[20][0] > scores[21][0] + 0.1
+
+
 def test_language_model_odd_rows(odd):
     rows = by_id(katz.score_documents(odd, odd["doc_id"] == 2), "held_out", "n_tokens", "n_known")
     assert rows[3] == rows[4] == rows[5] == (False, 1, 1)
