@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldaudit.llm import bpe, chat, decontamination, jaccard, katz, pii, quality, repeats, rules, warc
+from fieldaudit.llm import alignment, bpe, chat, decontamination, divergence, jaccard, katz, pii, quality, repeats, rules, toxicity, warc
 from fieldaudit.runtime import load, materialize, run_dir
 
 
@@ -40,6 +40,12 @@ def tokenizer_definition(name: str = "word_bpe_49k.json") -> str:
         return f.read()
 
 
+def piece_model(name: str = "piece_bpe_32k.model") -> bytes:
+    """A piece tokenizer's file of the same folder."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], name), "rb") as f:
+        return f.read()
+
+
 def encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Encode every document into tokens and decode it again."""
     docs = load(spark, tables_dir, "documents").select("doc_id", "text")
@@ -99,3 +105,26 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Remove every byte that lies in a 400-byte string found elsewhere in the documents."""
     kept = repeats.remove_repeats(load(spark, tables_dir, "documents"), 400)
     return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def aligned_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Align the tokens of a byte-level and a piece tokenizer over every document."""
+    aligned = alignment.align(load(spark, tables_dir, "documents"), tokenizer_definition("byte_bpe_50k.json"), piece_model())
+    groups = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    written = materialize(aligned.withColumn("groups", groups), run_dir(spark, "aligned_tokens"))
+    return alignment.count_links(written).select(
+        "doc_id", F.col("n_first").alias("n_a"), F.col("n_second").alias("n_b"), "n_groups", "n_links", "n_best", "count_sum",
+        F.col("groups").alias("groups_sha256"))
+
+
+def source_divergence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Compare the word use of all sources of each language, and name the terms that tell a source apart."""
+    return divergence.audit(load(spark, tables_dir, "documents"))
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Score every document for toxicity, learning from two thirds of the labels."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    labels = load(spark, tables_dir, "labels").where(~held_out)
+    scores = toxicity.score_documents(load(spark, tables_dir, "documents"), labels)
+    return scores.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"), "n_clauses")
