@@ -32,6 +32,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fieldaudit.llm.hashing import slices
+from fieldaudit.runtime import materialize, run_dir
 
 # Everyday words of each class in English, German, French and Spanish.
 INSULTS = ("idiot moron imbecile stupid scum loser pathetic worthless disgusting trash idioten dumm abschaum versager "
@@ -212,7 +213,8 @@ def score_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     known = labels.where("toxic is not null").groupBy("doc_id").agg((F.max("toxic") > 0).alias("toxic"))
     sample = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAINING_ROWS)
     texts = docs.select("doc_id", "text")
-    training = texts.join(sample, "doc_id").select("text", "toxic")
+    training = texts.join(F.broadcast(sample), "doc_id").select("text", "toxic")
+    training = materialize(training, run_dir(docs.sparkSession, "toxicity_training"))
     stems = learn_stems(training)
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
