@@ -27,6 +27,28 @@ def latest_copies(docs: DataFrame) -> DataFrame:
                 .where(F.col("_copy") == 1).drop("_copy"))
 
 
+def with_copy_marks(docs: DataFrame) -> DataFrame:
+    """Add what tells copies apart once their text is gone: a digest, and why a copy can't be audited."""
+    reason = F.when(F.col("text").isNull(), F.lit("decode_failed")).when(T.is_blank("text"), F.lit("blank_text"))
+    return docs.withColumns({"text_digest": F.coalesce(F.md5("text"), F.lit("")), "reason": reason})
+
+
+def pick_current(extracted: DataFrame, docs: DataFrame) -> DataFrame:
+    """The current copy of each path among rows extracted from ``docs``, which carry its copy marks.
+
+    Only the short extracted rows are shuffled. Where several texts of one path
+    arrived at the same moment, which should be rare, those paths' documents
+    are read again to find the greatest text, as :func:`latest_copies` does.
+    """
+    latest = Window.partitionBy("path").orderBy(*copy_order()[:2])
+    rows = extracted.withColumn("_rank", F.rank().over(latest)).where(F.col("_rank") == 1).drop("_rank")
+    tied = rows.groupBy("path").agg(F.min("text_digest").alias("a"), F.max("text_digest").alias("b")).where("a <> b").select("path")
+    if not tied.isEmpty():
+        chosen = with_copy_marks(latest_copies(docs.join(tied, "path", "left_semi"))).select("path", F.col("text_digest").alias("_chosen"))
+        rows = rows.join(chosen, "path", "left").where("_chosen is null or _chosen = text_digest").drop("_chosen")
+    return rows.dropDuplicates(["path"])
+
+
 def undecodable(docs: DataFrame) -> Column:
     """True when a copy has no usable text (decoding failed or left only white space)."""
     return T.is_blank("text")

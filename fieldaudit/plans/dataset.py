@@ -136,10 +136,6 @@ def build_training_dataset(spark: SparkSession, tables_dir: str) -> DataFrame:
     return table
 
 
-def code_columns(table: DataFrame) -> list[str]:
-    return [c for c in table.columns if TX.is_code_name(c)]
-
-
 def label_positives(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Positives per complaint code in the training table, zeros included."""
     table = training_inputs(spark, tables_dir)

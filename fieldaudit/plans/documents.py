@@ -16,8 +16,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldaudit.functions import text as T
+from fieldaudit.functions.patterns import EXCERPT_CHARS
 from fieldaudit.operators import documents as D
 from fieldaudit.operators import extraction as X
+from fieldaudit.operators import merge as M
 from fieldaudit.operators import validation as V
 from fieldaudit.runtime import load, materialize, run_dir
 
@@ -88,29 +90,24 @@ def score_drafted_quote_lines(spark: SparkSession, tables_dir: str) -> DataFrame
 def audit_documents(docs: DataFrame, out_dir: str) -> dict[str, DataFrame]:
     """Full text audit of a document table, written under ``out_dir``.
 
-    Writes ``fields`` (the one extraction pass), then ``records``,
-    ``findings``, ``quote_lines`` and ``quarantine`` derived from it, and
-    returns each written table. Fails when the input has no row.
+    Every copy is extracted where it lies and written as a short row
+    (``copies``, with comments and attributes cut to excerpts); the current
+    copy of each path is picked from those, so texts are never shuffled. From
+    the picked ``fields`` come ``records``, ``findings``, ``quote_lines`` and
+    ``quarantine``. Returns each written table. Fails when the input has no row.
     """
     if docs.isEmpty():
         raise ValueError("report document table is empty")
-    spark = docs.sparkSession
-    current = D.latest_copies(docs)
-    usable = ~T.is_blank("text")
-    fields = X.extract_fields(current.where(usable), keep=("path", "received_at"))
-    fields = materialize(fields, os.path.join(out_dir, "fields"))
-    out = {"fields": fields}
-    out["records"] = materialize(X.structured_records(fields), os.path.join(out_dir, "records"))
-    out["findings"] = materialize(X.text_findings(fields, keep=("path", "report_id", "received_at")),
-                                  os.path.join(out_dir, "findings"))
-    out["quote_lines"] = materialize(X.draft_quote_lines(fields), os.path.join(out_dir, "quote_lines"))
-    quarantine = (current.where(~usable)
-                  .select("path", F.when(F.col("text").isNull(), F.lit("decode_failed"))
-                                   .otherwise(F.lit("blank_text")).alias("reason"),
-                          "decode_error", "received_at"))
-    out["quarantine"] = materialize(quarantine, os.path.join(out_dir, "quarantine"))
-    del spark
-    return out
+    write = lambda rows, name: materialize(rows, os.path.join(out_dir, name))
+    marks = ("path", "received_at", "decode_error", "text_digest", "reason")
+    excerpts = {c: F.substring(c, 1, EXCERPT_CHARS) for c in ("comments", "attributes")}
+    copies = write(X.extract_fields(D.with_copy_marks(docs), keep=marks).withColumns(excerpts), "copies")
+    picked = write(D.pick_current(copies, docs), "fields")
+    fields = picked.where("reason is null")
+    return {"fields": fields, "records": write(X.structured_records(fields), "records"),
+            "findings": write(X.text_findings(fields, keep=("path", "report_id", "received_at")), "findings"),
+            "quote_lines": write(X.draft_quote_lines(fields), "quote_lines"),
+            "quarantine": write(picked.where("reason is not null").select("path", "reason", "decode_error", "received_at"), "quarantine")}
 
 
 def audit_report_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -145,14 +142,7 @@ def rule_findings_by_issue(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def tag_rule_findings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Text-rule findings tagged for merging with model findings."""
-    return tag_findings(text_rule_findings(spark, tables_dir))
-
-
-def tag_findings(findings: DataFrame) -> DataFrame:
-    """Source 'rules', confidence 1.0 and a code derived from the issue text."""
-    return findings.select("path", "report_id", "rule_order", F.lit("rules").alias("source"),
-                           T.slug("issue").alias("label_code"), "category", "issue",
-                           "action_request", F.lit(1.0).alias("confidence"))
+    return M.tag_rule_rows(text_rule_findings(spark, tables_dir))
 
 
 # ---------------------------------------------------------------- intake

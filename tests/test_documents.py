@@ -85,3 +85,25 @@ def test_extracted_fields_come_from_their_text(spark, odd_dir):
     flagged = {r["path"] for r in rows if r["run_log_incomplete"]}
     findings = {r["path"] for r in PD.text_rule_findings(spark, odd_dir).collect() if r["rule_order"] == 5}
     assert findings == flagged
+
+
+def test_audit_picks_the_same_copies_without_moving_texts(spark, odd_dir, tmp_path):
+    # Copies that arrive together are made up for the test.
+    rule = "Fuel level indicator fault"
+    docs = [("a.pdf", "Attributes: 5 bar\nWorking hours 01:00", None, T0, 1), ("a.pdf", rule, None, T0, 1), ("a.pdf", rule, None, T0, 1),
+            ("b.pdf", rule, None, T0, 1), ("b.pdf", None, "crashed", T0, 1), ("c.pdf", rule, None, T0 - dt.timedelta(days=1), 1),
+            ("c.pdf", " ", None, T0, 1), ("d.pdf", None, None, T0, 1), ("d.pdf", "", None, T0, 1)]
+    odd = spark.read.parquet(f"{odd_dir}/report_texts.parquet").select("path", "text", "decode_error", "received_at", "size_bytes")
+    all_docs = odd.unionByName(spark.createDataFrame(docs, SCHEMA))
+    out = PD.audit_documents(all_docs, str(tmp_path / "audit"))
+    rows = lambda df, *columns: sorted(map(str, df.select(*columns).collect()))
+    fields = X.extract_fields(D.auditable(all_docs))
+    columns = ("path", "report_id", "rule_order", "category", "issue", "action_request")
+    assert rows(out["findings"], *columns) == rows(X.text_findings(fields), *columns)
+    assert rows(out["records"], "*") == rows(X.structured_records(fields), "*")
+    assert rows(out["quote_lines"], "*") == rows(X.draft_quote_lines(fields), "*")
+    assert rows(out["quarantine"], "*") == rows(D.quarantined(all_docs), "*")
+    assert {r["path"]: r["reason"] for r in out["quarantine"].collect() if len(r["path"]) == 5} == {
+        "b.pdf": "decode_failed", "c.pdf": "blank_text", "d.pdf": "blank_text"}
+    record = {r["path"]: r for r in out["records"].collect()}["a.pdf"]
+    assert record["flags"]["fuel_level_indicator_issue"] and len(record["excerpts"]["comments"]) <= 400
