@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from fieldaudit.functions import text as T
 
+#: Tasks over which the rows of one report number are spread when they are joined.
+SHARES = 16
+
 MERGED_COLUMNS = ["report_id", "source", "path", "rule_order", "category", "label_code",
                   "issue", "action_request", "confidence"]
 
@@ -19,10 +22,17 @@ def tag_rule_rows(findings: DataFrame) -> DataFrame:
 
 
 def pair_with_scored(tagged: DataFrame, scored_ids: DataFrame) -> DataFrame:
-    """Rule rows of reports the model scored; the report number is the first digit run."""
+    """Rule rows of reports the model scored; the report number is the first digit run.
+
+    Many documents carry the same pre-printed number. Their rows are dealt over
+    ``SHARES`` tasks by path, and each scored number, a single short value,
+    goes to all of them.
+    """
+    share = F.pmod(F.xxhash64("path"), F.lit(SHARES)).cast("int")
     rows = tagged.withColumn("report_id", T.first_digit_run("report_id")) \
-        .where(F.col("report_id").isNotNull())
-    return rows.join(scored_ids, "report_id", "left_semi")
+        .where(F.col("report_id").isNotNull()).withColumn("_share", share)
+    everywhere = scored_ids.withColumn("_share", F.explode(F.sequence(F.lit(0), F.lit(SHARES - 1))))
+    return rows.join(everywhere, ["report_id", "_share"], "left_semi").drop("_share")
 
 
 def union_rows(rule_rows: DataFrame, model_rows: DataFrame) -> DataFrame:

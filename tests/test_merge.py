@@ -43,3 +43,15 @@ def test_dedupe_prefers_model_rows_and_is_idempotent(spark):
     assert again.drop("n_merged").exceptAll(merged.drop("n_merged")).count() == 0
     ranked = M.rank(merged).orderBy("rank").collect()
     assert [r["label_code"] for r in ranked] == ["OTHER", "SAME_ISSUE"]
+
+
+def test_rules_of_scored_reports_stay_however_common_a_number_is(spark):
+    docs = [(f"scan_{i}.pdf", "1000000", 1, "Admin", "Late", "act") for i in range(300)]
+    docs += [("a.pdf", "SR-7", 1, "Admin", "Late", "act"), ("a.pdf", "SR-7", 2, "Admin", "Odd", "act"), ("b.pdf", "8", 1, "Admin", "Late", "act"),
+             ("c.pdf", None, 1, "Admin", "Late", "act"), ("d.pdf", "none", 1, "Admin", "Late", "act")]
+    tagged = M.tag_rule_rows(spark.createDataFrame(
+        docs, "path string, report_id string, rule_order int, category string, issue string, action_request string"))
+    scored = spark.createDataFrame([(1000000,), (7,), (9,)], "report_id long")
+    kept = M.pair_with_scored(tagged, scored)
+    assert sorted(kept.columns) == sorted(tagged.columns)
+    assert sorted((r["path"], r["rule_order"]) for r in kept.collect()) == sorted((d[0], d[2]) for d in docs if d[1] in ("1000000", "SR-7"))

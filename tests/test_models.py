@@ -1,5 +1,8 @@
 """Classifier fit against a NumPy Newton solution, split properties, isolation forest."""
 
+import re
+from collections import Counter
+
 import numpy as np
 from pyspark.sql import functions as F
 
@@ -7,6 +10,7 @@ from fieldaudit.operators import anomaly as A
 from fieldaudit.operators import classifier as C
 from fieldaudit.operators import evaluation as E
 from fieldaudit.operators import forms as FO
+from fieldaudit.operators import textfeatures as TF
 from fieldaudit.operators import validation as V
 from fieldaudit.plans import anomaly as PA
 
@@ -101,3 +105,38 @@ def test_no_history_gives_null_scores(spark, tmp_path):
     PA.save_forest(rows.limit(0), V.QUOTE_RULES, str(tmp_path / "model"))
     scored = PA.with_scores(rows, V.QUOTE_RULES, str(tmp_path / "model"), str(tmp_path / "out"))
     assert {r["sloppiness_score"] for r in PA.scored_findings(scored).collect()} == {None}
+
+
+def test_vocabulary_equals_plain_counting(spark):
+    rng = np.random.default_rng(8)
+    words = ["pump", "leak", "Über", "tank_2", "ok", "a", "zz", "é1", "seal", "hose"]
+    texts = [" ".join(rng.choice(words, size=rng.integers(0, 12))) for _ in range(60)] + [None, "", "rare words only here"]
+    found = [re.findall(r"\w{2,}", (t or "").lower()) for t in texts]
+    found = [w + [f"{a} {b}" for a, b in zip(w, w[1:])] for w in found]
+    total, held = Counter(t for f in found for t in f), Counter(t for f in found for t in set(f))
+    docs = spark.createDataFrame([*enumerate(texts)], "id long, text string")
+    for size in (5, 20, 10_000):
+        top = sorted(total, key=lambda t: (-total[t], t.encode()))[:size]
+        rows = TF.vocabulary(docs, len(texts), max_features=size).collect()
+        assert {r["term"]: (r["total"], r["df"]) for r in rows} == {t: (total[t], held[t]) for t in top}
+        idf = dict(TF.indexed(TF.vocabulary(docs, len(texts), max_features=size)))
+        assert [*idf] == top and all(abs(idf[t] - np.log((1 + len(texts)) / (1 + held[t])) - 1) < 1e-12 for t in top)
+    weights = {}
+    for r in TF.tfidf_long(docs, TF.vocabulary(docs, len(texts), max_features=20), "id").collect():
+        weights.setdefault(r["id"], {})[r["term"]] = r["weight"]
+    assert all(abs(sum(w * w for w in row.values()) - 1) < 1e-12 for row in weights.values())
+
+
+def test_a_saved_model_predicts_the_same(spark, tmp_path):
+    rows = [(i, "pump leak" if i % 2 else "tank", bool(i % 3), i % 2, 1, i * 10) for i in range(40)]
+    table = spark.createDataFrame(rows, "id long, text string, attributes_filled boolean, LEAK int, ALL int, report_id long")
+    model = C.fit(table, ["LEAK", "ALL"], key="id")
+    model.save(spark, str(tmp_path / "model"))
+    odd = table.unionByName(spark.createDataFrame([(99, None, None, 0, 0, None), (98, "unknown", False, 0, 0, 1)], table.schema))
+    first, again = ({(r["id"], r["label_code"]): (r["report_id"], r["p"]) for r in C.predict(odd, m, "id", keep=("report_id",)).collect()}
+                    for m in (model, C.ComplaintModel.load(spark, str(tmp_path / "model"))))
+    assert first == again and len(first) == 84
+    assert {p for (_, label), (_, p) in first.items() if label == "ALL"} == {1.0}
+    intercept = 1 / (1 + np.exp(-model.coefficients["LEAK"][-1]))
+    assert first[99, "LEAK"] == (None, first[98, "LEAK"][1]) and abs(first[99, "LEAK"][1] - intercept) < 1e-12
+    assert all((p > 0.5) == bool(i % 2) for (i, label), (_, p) in first.items() if label == "LEAK" and i < 40)
