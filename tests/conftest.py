@@ -26,7 +26,7 @@ def data_root():
 @pytest.fixture(scope="session")
 def odd_dir(data_root):
     """Small tables with nulls, repeated rows and repeated keys."""
-    path = os.path.join(os.path.dirname(data_root.rstrip("/")), "odd")
+    path = os.path.join(data_root, "odd")
     return path if os.path.isdir(path) else os.path.join(data_root, "sf0.001")
 
 
