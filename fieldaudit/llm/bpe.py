@@ -24,7 +24,7 @@ from pyspark.sql import types as ST
 #: Characters of a piece; only longer texts are cut.
 PIECE_CHARS = 1 << 16
 #: Words whose tokens a Python worker remembers (about 250 bytes each).
-REMEMBERED_WORDS = 600_000
+REMEMBERED_WORDS = 150_000
 #: Tokens in a row that both encodings must share at either end of a window.
 AGREEING_TOKENS = 4
 
