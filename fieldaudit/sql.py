@@ -67,9 +67,9 @@ FROM d GROUP BY 1
 
 # Quote-rule violations of every distinct quote line (blank numbers pass).
 _QUOTE_CELLS = """
-  SELECT DISTINCT source_file, row_index,
+  SELECT source_file, row_index,
     {cells}
-  FROM quote_lines
+  FROM (SELECT DISTINCT * FROM quote_lines)
 """
 _TOKENS = "('', 'NA', 'N/A', 'n/a', 'NULL', 'null', 'NaN', 'nan', 'None')"
 _FIELDS = ("repair_advice", "material_code", "specification", "quantity", "hours_estimate")
