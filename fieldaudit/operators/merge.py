@@ -21,18 +21,21 @@ def tag_rule_rows(findings: DataFrame) -> DataFrame:
                            "action_request", F.lit(1.0).alias("confidence"))
 
 
-def pair_with_scored(tagged: DataFrame, scored_ids: DataFrame) -> DataFrame:
-    """Rule rows of reports the model scored; the report number is the first digit run.
+def spread(rows: DataFrame) -> DataFrame:
+    """Deal rows over ``SHARES`` tasks by their ``path``, so that no task gets all of a common report number."""
+    return rows.withColumn("share", F.pmod(F.xxhash64("path"), F.lit(SHARES)).cast("int"))
 
-    Many documents carry the same pre-printed number. Their rows are dealt over
-    ``SHARES`` tasks by path, and each scored number, a single short value,
-    goes to all of them.
-    """
-    share = F.pmod(F.xxhash64("path"), F.lit(SHARES)).cast("int")
+
+def on_every_share(rows: DataFrame) -> DataFrame:
+    """The few short rows that all shares of a report number need."""
+    return rows.withColumn("share", F.explode(F.sequence(F.lit(0), F.lit(SHARES - 1))))
+
+
+def pair_with_scored(tagged: DataFrame, scored_ids: DataFrame) -> DataFrame:
+    """Rule rows of reports the model scored; the report number is the first digit run."""
     rows = tagged.withColumn("report_id", T.first_digit_run("report_id")) \
-        .where(F.col("report_id").isNotNull()).withColumn("_share", share)
-    everywhere = scored_ids.withColumn("_share", F.explode(F.sequence(F.lit(0), F.lit(SHARES - 1))))
-    return rows.join(everywhere, ["report_id", "_share"], "left_semi").drop("_share")
+        .where(F.col("report_id").isNotNull())
+    return spread(rows).join(on_every_share(scored_ids), ["report_id", "share"], "left_semi").drop("share")
 
 
 def union_rows(rule_rows: DataFrame, model_rows: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from fieldaudit.functions import text as T
 from fieldaudit.operators import documents as D
 from fieldaudit.operators import extraction as X
+from fieldaudit.operators import merge as M
 from fieldaudit.operators import records as R
 from fieldaudit.operators import taxonomy as TX
 from fieldaudit.plans import dataset as PDS
@@ -25,15 +26,15 @@ def resolution_status(versions: DataFrame, findings: DataFrame) -> DataFrame:
     """Per report and violated rule, whether a later version of the document resolved it.
 
     ``versions`` has ``report_id, path, received_at``; ``findings`` also
-    ``rule_order`` and ``issue``. Everything is a combining aggregate, since
-    one report number can be on a large share of all documents.
+    ``rule_order`` and ``issue``. One report number can be on a large share of all
+    documents, so its versions are aggregated, or spread where they are joined.
     """
     place = F.struct("received_at", "path")
-    versions = versions.where("report_id is not null").select("report_id", place.alias("version"))
+    versions = M.spread(versions.where("report_id is not null")).select("report_id", "share", place.alias("version"))
     reports = versions.groupBy("report_id").agg(F.count(F.lit(1)).alias("n_versions"))
     violated = (findings.where("report_id is not null").groupBy("report_id", "rule_order", "issue")
                         .agg(F.count(F.lit(1)).alias("n_violating"), F.min(place).alias("first"), F.max(place).alias("last")))
-    later = versions.join(violated.select("report_id", "rule_order", "last"), "report_id").where("version > last") \
+    later = versions.join(M.on_every_share(violated.select("report_id", "rule_order", "last")), ["report_id", "share"]).where("version > last") \
                     .groupBy("report_id", "rule_order").agg(F.min("version").alias("next"))
     return (violated.join(reports, "report_id").join(later, ["report_id", "rule_order"], "left")
                     .select("report_id", "rule_order", "issue", "n_versions", "n_violating",
