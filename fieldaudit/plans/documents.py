@@ -23,6 +23,9 @@ from fieldaudit.operators import merge as M
 from fieldaudit.operators import validation as V
 from fieldaudit.runtime import load, materialize, run_dir
 
+#: What tells the copies of a path apart once their texts are gone.
+COPY_MARKS = ("path", "received_at", "decode_error", "text_digest", "reason")
+
 
 def report_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return load(spark, tables_dir, "report_texts")
@@ -33,6 +36,18 @@ def document_fields(spark: SparkSession, tables_dir: str, keep=("path",)) -> Dat
     return X.extract_fields(D.auditable(report_texts(spark, tables_dir)), keep=keep)
 
 
+def short_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Like :func:`document_fields`, without the comments and attributes sections.
+
+    Every copy is extracted where it lies and written as a short row; the
+    current copy of each path is picked from those, so texts are never shuffled.
+    """
+    docs, out = report_texts(spark, tables_dir), run_dir(spark, "document_fields")
+    copies = X.extract_fields(D.with_copy_marks(docs), keep=COPY_MARKS).drop("comments", "attributes")
+    picked = D.pick_current(materialize(copies, os.path.join(out, "copies")), docs)
+    return materialize(picked, os.path.join(out, "current")).where("reason is null")
+
+
 # ---------------------------------------------------------------- extraction views
 
 def extract_report_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -99,9 +114,8 @@ def audit_documents(docs: DataFrame, out_dir: str) -> dict[str, DataFrame]:
     if docs.isEmpty():
         raise ValueError("report document table is empty")
     write = lambda rows, name: materialize(rows, os.path.join(out_dir, name))
-    marks = ("path", "received_at", "decode_error", "text_digest", "reason")
     excerpts = {c: F.substring(c, 1, EXCERPT_CHARS) for c in ("comments", "attributes")}
-    copies = write(X.extract_fields(D.with_copy_marks(docs), keep=marks).withColumns(excerpts), "copies")
+    copies = write(X.extract_fields(D.with_copy_marks(docs), keep=COPY_MARKS).withColumns(excerpts), "copies")
     picked = write(D.pick_current(copies, docs), "fields")
     fields = picked.where("reason is null")
     return {"fields": fields, "records": write(X.structured_records(fields), "records"),
@@ -118,8 +132,8 @@ def audit_report_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def text_rule_findings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Findings of the five text rules, computed without writing side outputs."""
-    return X.text_findings(document_fields(spark, tables_dir))
+    """Findings of the five text rules, without the audit's other outputs."""
+    return X.text_findings(short_fields(spark, tables_dir))
 
 
 def quarantine_undecodable_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -107,3 +107,9 @@ def test_audit_picks_the_same_copies_without_moving_texts(spark, odd_dir, tmp_pa
         "b.pdf": "decode_failed", "c.pdf": "blank_text", "d.pdf": "blank_text"}
     record = {r["path"]: r for r in out["records"].collect()}["a.pdf"]
     assert record["flags"]["fuel_level_indicator_issue"] and len(record["excerpts"]["comments"]) <= 400
+
+
+def test_text_findings_read_no_text_after_extraction(spark, small_dir):
+    found = PD.text_rule_findings(spark, small_dir)
+    assert not [f for f in found.inputFiles() if "report_texts" in f]
+    assert found.exceptAll(X.text_findings(PD.document_fields(spark, small_dir))).count() == 0
