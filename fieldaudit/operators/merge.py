@@ -32,10 +32,14 @@ def on_every_share(rows: DataFrame) -> DataFrame:
 
 
 def pair_with_scored(tagged: DataFrame, scored_ids: DataFrame) -> DataFrame:
-    """Rule rows of reports the model scored; the report number is the first digit run."""
+    """Rule rows of reports the model scored; the report number is the first digit run.
+
+    There are as many scored reports as reports, so both sides are shuffled:
+    a broadcast would gather all their numbers on the driver.
+    """
     rows = tagged.withColumn("report_id", T.first_digit_run("report_id")) \
         .where(F.col("report_id").isNotNull())
-    return spread(rows).join(on_every_share(scored_ids), ["report_id", "share"], "left_semi").drop("share")
+    return spread(rows).join(on_every_share(scored_ids).hint("merge"), ["report_id", "share"], "left_semi").drop("share")
 
 
 def union_rows(rule_rows: DataFrame, model_rows: DataFrame) -> DataFrame:
