@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fieldaudit.functions import text as T
@@ -15,24 +15,21 @@ SWEEP_THRESHOLDS = (0.40, 0.45, 0.50, 0.55, 0.60, 0.65, 0.70)
 def latest_scores(scores: DataFrame) -> DataFrame:
     """Per report (first digit run of its id), the rows of its latest scoring run.
 
-    Exact repeats count once; if a code appears twice in that run, the larger
-    valid probability wins (null and NaN lose). The latest run per report is
-    found with a map-side-combined aggregate and joined back on
-    ``(report_id, scored_at)``; adaptive skew-join splitting covers reports
-    with unusually many rows.
+    If a code appears twice in that run, the larger valid probability wins
+    (null and NaN lose). Each code's latest score comes from an aggregate that
+    combines before the shuffle; codes that the report's latest run no longer
+    has are dropped among those few rows, so scores are never joined.
     """
-    rows = (scores.dropDuplicates()
-                  .withColumn("report_id", T.first_digit_run("report_id"))
-                  .where(F.col("report_id").isNotNull()))
-    latest = rows.groupBy("report_id").agg(F.max("scored_at").alias("scored_at"))
-    run = rows.join(latest, ["report_id", "scored_at"], "left_semi")
     p = F.col("probability")
-    order = F.struct(valid_probability(p).alias("v"),
+    order = F.struct("scored_at", valid_probability(p).alias("v"),
                      F.when(valid_probability(p), p).alias("p"), F.col("model_version"))
-    best = F.max_by(F.struct("probability", "model_version"), order).alias("best")
-    return (run.groupBy("report_id", "label_code", "scored_at").agg(best)
-               .select("report_id", "label_code", "best.probability", "scored_at",
-                       "best.model_version"))
+    best = F.max_by(F.struct("probability", "scored_at", "model_version"), order).alias("best")
+    rows = scores.withColumn("report_id", T.first_digit_run("report_id")) \
+        .where(F.col("report_id").isNotNull() & F.col("scored_at").isNotNull())
+    codes = rows.groupBy("report_id", "label_code").agg(best).select("report_id", "label_code", "best.*")
+    latest = F.max("scored_at").over(Window.partitionBy("report_id"))
+    return codes.withColumn("latest", latest).where(F.col("scored_at") == F.col("latest")) \
+        .select("report_id", "label_code", "probability", "scored_at", "model_version")
 
 
 def thresholded(latest: DataFrame, taxonomy_codes: DataFrame, threshold: float = 0.5) -> DataFrame:

@@ -55,3 +55,21 @@ def test_rules_of_scored_reports_stay_however_common_a_number_is(spark):
     kept = M.pair_with_scored(tagged, scored)
     assert sorted(kept.columns) == sorted(tagged.columns)
     assert sorted((r["path"], r["rule_order"]) for r in kept.collect()) == sorted((d[0], d[2]) for d in docs if d[1] in ("1000000", "SR-7"))
+
+
+def plan(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_scored_reports_are_never_gathered_on_the_driver(spark):
+    tagged = M.tag_rule_rows(spark.createDataFrame([("a", "5", 1, "c", "i", "r")], "path string, report_id string, rule_order int, category string, issue string, action_request string"))
+    kept = M.pair_with_scored(tagged, spark.range(4, 7).withColumnRenamed("id", "report_id"))
+    assert "Broadcast" not in plan(kept)
+    assert [r["report_id"] for r in kept.collect()] == [5]
+
+
+def test_latest_scores_need_no_join(spark):
+    rows = [("r1", "A", 0.9, T1, "m1"), ("r1", "B", 0.2, T2, "m2"), ("1", "B", 0.4, T2, "m2")]
+    latest = S.latest_scores(spark.createDataFrame(rows, SCORES))
+    assert "Join" not in plan(latest)
+    assert [(r["label_code"], r["probability"]) for r in latest.collect()] == [("B", 0.4)]
