@@ -140,3 +140,9 @@ def test_a_saved_model_predicts_the_same(spark, tmp_path):
     intercept = 1 / (1 + np.exp(-model.coefficients["LEAK"][-1]))
     assert first[99, "LEAK"] == (None, first[98, "LEAK"][1]) and abs(first[99, "LEAK"][1] - intercept) < 1e-12
     assert all((p > 0.5) == bool(i % 2) for (i, label), (_, p) in first.items() if label == "LEAK" and i < 40)
+
+
+def test_terms_cut_a_text_into_words_once(spark):
+    found = spark.createDataFrame([("Pump leak  fixed",), ("pump",), ("",), (None,)], "text string").select(TF.terms(F.col("text")).alias("t"))
+    assert [r["t"] for r in found.collect()] == [["pump", "leak", "fixed", "pump leak", "leak fixed"], ["pump"], [], []]
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("regexp_extract_all") == 1
