@@ -33,8 +33,13 @@ FILES_PER_TRIGGER = 64
 
 
 def land_by_day(df: DataFrame, ts_col: str, path: str) -> str:
-    """Write ``df`` as arrival files, one folder per UTC day of ``ts_col``."""
-    df.withColumn("arrival_day", D.utc_day(ts_col)).write.mode("error") \
+    """Write ``df`` as arrival files, one folder per UTC day of ``ts_col``.
+
+    A day's rows are brought together first (large days are split), so the
+    number of files, and with it of micro-batches, follows the days and not
+    the tasks that wrote them.
+    """
+    df.withColumn("arrival_day", D.utc_day(ts_col)).hint("rebalance", "arrival_day").write.mode("error") \
         .partitionBy("arrival_day").parquet(path)
     return path
 
