@@ -92,7 +92,7 @@ def _audit_batch(out: str):
         fields = fields.persist()
         _write_batch(X.text_findings(fields, keep=("path", "report_id", "copy_key")),
                      os.path.join(out, "findings"), batch_id)
-        _write_batch(X.structured_records(fields).join(fields.select("path", "copy_key"), "path"),
+        _write_batch(X.structured_records(fields, keep=("path", "copy_key")),
                      os.path.join(out, "records"), batch_id)
         _write_batch(X.draft_quote_lines(fields).join(fields.select("path", "copy_key"), "path"),
                      os.path.join(out, "quote_lines"), batch_id)
