@@ -242,9 +242,10 @@ def merge_days(spark: SparkSession, docs: DataFrame, days: list, root: str, batc
 def daily_intake_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents per UTC day with how many were undecodable, updated as late rows arrive.
 
-    Each batch appends its rows and recounts only the days it touched from
-    all rows of those days, so a row arriving any number of days late still
-    lands in its day, and a repeated row counts once.
+    Each batch appends its rows, with a digest in place of the text, and
+    recounts only the days it touched from all rows of those days, so a row
+    arriving any number of days late still lands in its day, and a repeated
+    row counts once.
     """
     root = run_dir(spark, "daily_intake")
     docs = load(spark, tables_dir, "report_texts")
@@ -253,14 +254,14 @@ def daily_intake_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     counts_log = os.path.join(root, "counts")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.withColumn("day", D.utc_day("received_at"))
+        rows = batch.withColumns({"day": D.utc_day("received_at"), "undecodable": T.is_blank("text"), "text": F.sha2("text", 256)})
         _write_batch(rows, rows_log, batch_id)
         days = rows.select("day").distinct()
         history = spark.read.parquet(rows_log).drop("batch").join(days, "day", "left_semi")
         distinct = history.dropDuplicates()
         counts = distinct.groupBy("day").agg(
             F.count(F.lit(1)).alias("n_rows"), F.countDistinct("path").alias("n_paths"),
-            F.count_if(T.is_blank("text")).alias("n_undecodable"))
+            F.count_if("undecodable").alias("n_undecodable"))
         _write_batch(counts, counts_log, batch_id)
 
     stream = _stream(spark, docs.schema, landing).drop("arrival_day")

@@ -1,5 +1,9 @@
 """Whole jobs on the smallest tables: streaming equals batch, exports read back unchanged."""
 
+import datetime as dt
+import glob
+import os
+
 from pyspark.sql import functions as F
 
 from fieldaudit.operators import extraction as X
@@ -7,6 +11,7 @@ from fieldaudit.plans import dataset as PDS
 from fieldaudit.plans import documents as PD
 from fieldaudit.plans import forms as PF
 from fieldaudit.plans import roundtrips as RT
+from fieldaudit.runtime import work_root
 from fieldaudit.streaming import jobs as J
 
 
@@ -34,3 +39,27 @@ def test_roundtrips(spark, small_dir):
     csv = RT.export_training_csv(spark, small_dir)
     table = PDS.training_inputs(spark, small_dir).select(*csv.columns)
     assert csv.exceptAll(table).count() == 0 and table.exceptAll(csv).count() == 0
+
+
+def test_arrival_files_follow_the_days(spark, tmp_path):
+    day = F.timestamp_seconds(F.lit(1_700_000_000) + (F.col("id") % 3) * 86_400)
+    J.land_by_day(spark.range(0, 300, 1, 4).withColumn("at", day), "at", str(tmp_path / "landing"))
+    assert len(glob.glob(str(tmp_path / "landing" / "*" / "*.parquet"))) == 3
+
+
+def test_daily_intake_keeps_no_texts(spark, tmp_path):
+    # invented documents: one row twice, one blank text and one missing text
+    at = dt.datetime(2026, 1, 1, 12)
+    docs = [("a", "long report " * 50, None, at, 1), ("a", "long report " * 50, None, at, 1), ("b", " ", None, at, 1), ("b", None, "bad", at, 1), ("b", "", "bad", at, 1)]
+    spark.createDataFrame(docs, "path string, text string, decode_error string, received_at timestamp, size_bytes long") \
+        .write.parquet(str(tmp_path / "report_texts.parquet"))
+    row = J.daily_intake_summary(spark, str(tmp_path)).first()
+    assert (row["n_rows"], row["n_paths"], row["n_undecodable"]) == (4, 2, 3)
+    logs = max(glob.glob(os.path.join(work_root(spark), "runs", "daily_intake-*", "rows")), key=os.path.getmtime)
+    assert spark.read.parquet(logs).agg(F.max(F.length("text"))).first()[0] == 64
+
+
+def test_stream_report_audit_equals_batch(spark, small_dir):
+    stream, batch = J.stream_report_audit(spark, small_dir), PD.text_rule_findings(spark, small_dir)
+    stream = stream.select(*batch.columns)
+    assert stream.exceptAll(batch).count() == 0 and batch.exceptAll(stream).count() == 0
