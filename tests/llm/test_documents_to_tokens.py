@@ -6,6 +6,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from fieldaudit.llm import bpe, decontamination, jaccard, katz, pii, quality, repeats, rules
@@ -213,3 +214,33 @@ def test_quality_is_learnt(spark, odd):
     assert np.mean(held) > 0.95
     scores = quality.score_documents(odd, labels.limit(0))
     assert {r["score"] for r in scores.collect()} == {0.5} and scores.count() == odd.count()
+
+
+def test_parities_pass_all_linked_sets_and_few_others():
+    rng = np.random.default_rng(5)
+    texts, sizes = [], []
+    for n in (12, 300, 5000):
+        base = [f"w{i}" for i in rng.integers(0, 10**6, n)]
+        for changed in (0, n // 50, n // 3):
+            words = base.copy()
+            for i in rng.choice(n, changed, replace=False):
+                words[i] = f"x{rng.integers(10**6)}"
+            texts.append(" ".join(words))
+    value, doc = jaccard.shingle_sets(pa.array(texts), 1)
+    bits = jaccard.parities(value, doc, len(texts))
+    sets = [set(value[doc == i].tolist()) for i in range(len(texts))]
+    for a in range(0, len(texts), 3):
+        for b in (a + 1, a + 2):
+            width = min(len(bits[a]), len(bits[b]))
+            differ = jaccard.folded([bits[a]], width) ^ jaccard.folded([bits[b]], width)
+            passed = jaccard.may_differ(differ, len(sets[a]), len(sets[b]), 80)[0]
+            assert passed == (100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]))
+
+
+def test_texts_under_one_doc_id_are_each_compared(spark):
+    words = [f"word{i}" for i in range(60)]
+    near = words[:-1] + ["other"]
+    far = [f"far{i}" for i in range(60)]
+    rows = [(1, " ".join(words)), (1, " ".join(far)), (2, " ".join(near)), (3, " ".join(far[:-1] + ["last"]))]
+    found = jaccard.link_documents(spark.createDataFrame(rows, "doc_id long, text string"), 4, 85).collect()
+    assert {(r["doc_id"], r["component_id"]) for r in found} == {(1, 1), (2, 1), (3, 1)}
