@@ -5,6 +5,7 @@ from __future__ import annotations
 import functools
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,11 +15,27 @@ from fieldaudit.runtime import materialize
 from fieldaudit.sources import files as S
 
 
+def scan_records(spark: SparkSession, single: str, bundled: str) -> DataFrame:
+    """Records of single and of bundled JSON files; one of the two folders may be missing."""
+    found, missing = [], None
+    for scan in (lambda: S.scan_structured(spark, single), lambda: S.parse_records(S.scan_bundles(spark, bundled))):
+        try:
+            found.append(scan())
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            missing = error
+    if not found:
+        raise missing
+    return functools.reduce(DataFrame.unionByName, found)
+
+
 def ingest(spark: SparkSession, folder: str, out: str) -> DataFrame:
     """Load ``folder`` into tables under ``out`` and report what each file held.
 
     ``folder`` has the folders ``quotes`` and ``forms`` (CSV), ``structured``
-    (one JSON object per file), ``labels`` (text) and, if any job wrote
+    (one JSON object per file) or ``structured_bundles`` (many such files in one,
+    which storage lists and opens faster), ``labels`` (text) and, if any job wrote
     findings about quote files, ``findings`` (CSV, with the quote file's name as
     ``source_file``). ``out`` gets one Parquet table for each, named as the other jobs expect them, and a quarantine of
     the JSON files without a record, with their raw content.
@@ -30,7 +47,7 @@ def ingest(spark: SparkSession, folder: str, out: str) -> DataFrame:
     table = lambda rows, name: materialize(rows, os.path.join(out, f"{name}.parquet"))
     quotes = table(S.scan_forms(spark, at("quotes"), list(V.QUOTE_RULES.fields)), "quote_lines")
     service = table(S.scan_forms(spark, at("forms"), list(V.SERVICE_RULES.fields)), "service_forms")
-    records = table(S.scan_structured(spark, at("structured")), "structured_reports")
+    records = table(scan_records(spark, at("structured"), at("structured_bundles")), "structured_reports")
     lines = table(S.scan_label_lines(spark, at("labels")), "label_lines")
     findings = table(S.scan_findings(spark, at("findings")), "findings")
     unreadable = F.col("corrupt_record").isNotNull()

@@ -3,6 +3,7 @@
 Each scan takes a folder or glob and names the ``source_file`` of every row: its
 file's path, or the value of a ``source_file=...`` folder around it. Many small CSV
 files may also be bundled into one, with their names in a ``source_file`` column.
+So may many JSON files, as CSV with their names and whole ``content``.
 
 CSV files may differ in the order and choice of their columns: all are read by
 position in one scan, and the first row of each names its cells. Rows and lines are
@@ -66,14 +67,30 @@ def scan_forms(spark: SparkSession, path: str, fields: list[str]) -> DataFrame:
     return scan_csv(spark, path, fields).withColumnRenamed("position", "row_index")
 
 
+def write_bundles(contents: DataFrame, path: str) -> None:
+    """Write whole files, as ``source_file`` and ``content``, into few physical ones."""
+    contents.select("source_file", "content").write.options(**CSV_OPTIONS).option("emptyValue", '""').option("header", "true").csv(path)
+
+
+def scan_bundles(spark: SparkSession, path: str) -> DataFrame:
+    """``source_file`` and ``content`` of every bundled file, as they were written."""
+    rows = spark.read.schema("source_file string, content string").options(**CSV_OPTIONS, header="true", enforceSchema="false").csv(path)
+    return rows.select("source_file", F.coalesce("content", F.lit("")).alias("content"))
+
+
+def parse_records(contents: DataFrame) -> DataFrame:
+    """One record per file ``content``; ``corrupt_record`` has it as it is where that is no JSON object."""
+    valid = F.json_object_keys("content").isNotNull()
+    rows = contents.select("source_file", F.when(valid, F.from_json("content", RECORD_SCHEMA)).alias("record"),
+                           F.when(~valid, F.col("content")).alias("corrupt_record"))
+    return rows.select("source_file", "record.*", "corrupt_record").withColumn(
+        "flags", F.transform_values("flags", lambda _, said: said.try_cast("boolean")))
+
+
 def scan_structured(spark: SparkSession, path: str) -> DataFrame:
     """One record per JSON file; ``corrupt_record`` has the raw content where that is no JSON object, also when empty."""
     raw = spark.read.text(path, wholetext=True)
-    valid = F.json_object_keys("value").isNotNull()
-    rows = raw.select(source_name(raw).alias("source_file"), F.when(valid, F.from_json("value", RECORD_SCHEMA)).alias("record"),
-                      F.when(~valid, F.col("value")).alias("corrupt_record"))
-    found = rows.select("source_file", "record.*", "corrupt_record").withColumn(
-        "flags", F.transform_values("flags", lambda _, said: said.try_cast("boolean")))
+    found = parse_records(raw.select(source_name(raw).alias("source_file"), F.col("value").alias("content")))
     # Spark lists files of no length but never reads them
     names = [name.replace("file:///", "file:/", 1) for name in raw.inputFiles()]
     listed = spark.createDataFrame([(name,) for name in names], "source_file string")

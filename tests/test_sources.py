@@ -111,3 +111,16 @@ def test_ingested_files_feed_the_other_jobs(spark, tmp_path):
     issues.coalesce(1).write.csv(str(raw / "findings"), header=True)
     again = short(ingest.ingest(spark, str(raw), str(tmp_path / "again")))
     assert again[("quote", "quote_71.csv")][2] == issues.where("report_id = '71'").count() > 0
+
+
+def test_bundled_records_equal_single_files(spark, tmp_path):
+    # contents made up for the test, some of them broken on purpose
+    contents = {"good": '{"report_id": "71",\n "excerpts": {"comments": "a \\"b\\", c"}}\n', "empty": "", "cut": ' {"report_id": "7\r\n', "quote": '"', "word": "nul\\"}
+    for name, text in contents.items():
+        write(tmp_path / f"single/{name}.json", text)
+    files.write_bundles(spark.createDataFrame([*contents.items()], "source_file string, content string").coalesce(1), str(tmp_path / "bundled"))
+    single, bundled = (ingest.scan_records(spark, str(tmp_path / a), str(tmp_path / b)).collect() for a, b in (("single", "none"), ("none", "bundled")))
+    name = lambda r: r["source_file"].rsplit("/", 1)[-1].removesuffix(".json")
+    assert len(bundled) == len(single) == len(contents)
+    assert {name(r): r[1:] for r in bundled} == {name(r): r[1:] for r in single}
+    assert {r["source_file"]: r["corrupt_record"] for r in bundled} == {k: None if k == "good" else v for k, v in contents.items()}
