@@ -4,6 +4,7 @@ import re
 from collections import Counter
 
 import numpy as np
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
 from fieldaudit.operators import anomaly as A
@@ -12,6 +13,7 @@ from fieldaudit.operators import evaluation as E
 from fieldaudit.operators import forms as FO
 from fieldaudit.operators import textfeatures as TF
 from fieldaudit.operators import validation as V
+from fieldaudit.operators.newton import NewtonCG
 from fieldaudit.plans import anomaly as PA
 
 
@@ -55,6 +57,20 @@ def test_fit_matches_newton(spark):
     assert max(abs(p[k] - v) for k, v in zip(feats["source_file"], expect)) < 1e-6
 
 
+def test_features_that_occur_together_need_few_data_passes(spark):
+    rng = np.random.default_rng(5)
+    X = rng.standard_normal((300, 40)) @ (rng.standard_normal((40, 40)) * 10.0 ** -np.linspace(0, 2, 40)[:, None])
+    X[7] = 0
+    y = (X[:, 0] - X[:, 1] + 0.1 * rng.standard_normal(300) > 0).astype(float)
+    c = np.where(y > 0, 300 / (2 * y.sum()), 300 / (2 * (300 - y.sum())))
+    rows = [(Vectors.dense(x), [2 * t - 1], [w]) for x, t, w in zip(X, y, c)]
+    solver = NewtonCG(spark.sparkContext.parallelize(rows, 2), 1, 40, 2.0)
+    w = solver.fit()[0]
+    solver.close()
+    assert np.abs(w - _newton(X, y)).max() < 1e-6
+    assert solver.passes < 60, solver.passes
+
+
 def test_split_exact_and_partition_free(spark):
     df = spark.createDataFrame([(f"f{i}",) for i in range(101)], "source_file string")
     a = {r["source_file"]: r["is_test"] for r in E.split(df).collect()}
