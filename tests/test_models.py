@@ -11,6 +11,7 @@ from fieldaudit.operators import anomaly as A
 from fieldaudit.operators import classifier as C
 from fieldaudit.operators import evaluation as E
 from fieldaudit.operators import forms as FO
+from fieldaudit.operators import newton
 from fieldaudit.operators import textfeatures as TF
 from fieldaudit.operators import validation as V
 from fieldaudit.operators.newton import NewtonCG
@@ -71,6 +72,21 @@ def test_features_that_occur_together_need_few_data_passes(spark):
     assert solver.passes < 60, solver.passes
 
 
+def test_short_numbers_and_a_part_of_the_rows_lead_to_the_exact_fit(spark, monkeypatch):
+    monkeypatch.setattr(newton, "HEAVY_ROWS", 100)
+    rng = np.random.default_rng(6)
+    X = rng.standard_normal((400, 30))
+    y = (X[:, 0] + X[:, 1] + 0.5 * rng.standard_normal(400) > 0).astype(float)
+    c = np.where(y > 0, 400 / (2 * y.sum()), 400 / (2 * (400 - y.sum())))
+    rows = [(Vectors.dense(x), [2 * t - 1], [w]) for x, t, w in zip(X, y, c)]
+    solver = NewtonCG(spark.sparkContext.parallelize(rows, 3), 1, 30, 2.0)
+    w = solver.fit()[0]
+    kept = solver.curved.map(lambda b: (len(b["idx"]), b["idx"].nbytes + b["val"].nbytes)).collect()
+    solver.close()
+    assert np.abs(w - _newton(X, y)).max() < 1e-6
+    assert sum(n for n, _ in kept) == X.size and all(size <= 8 * n for n, size in kept), kept
+
+
 def test_split_exact_and_partition_free(spark):
     df = spark.createDataFrame([(f"f{i}",) for i in range(101)], "source_file string")
     a = {r["source_file"]: r["is_test"] for r in E.split(df).collect()}
