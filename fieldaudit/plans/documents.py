@@ -131,9 +131,12 @@ def audit_report_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
                                   "action_request")
 
 
-def text_rule_findings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Findings of the five text rules, without the audit's other outputs."""
-    return X.text_findings(short_fields(spark, tables_dir))
+def text_rule_findings(spark: SparkSession, tables_dir: str, fields: DataFrame | None = None) -> DataFrame:
+    """Findings of the five text rules, without the audit's other outputs.
+
+    ``fields``: the :func:`short_fields` of these tables, where a job has them already.
+    """
+    return X.text_findings(short_fields(spark, tables_dir) if fields is None else fields)
 
 
 def quarantine_undecodable_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
