@@ -36,19 +36,28 @@ def source_name(df: DataFrame) -> Column:
     return F.col("source_file").cast("string") if "source_file" in df.columns else F.col("_metadata.file_path")
 
 
+def row_cells(names: list[str]) -> Column:
+    """The cells of a row as an array that ends with the last one that is not null."""
+    width = F.greatest(F.lit(0), *[F.when(F.col(name).isNotNull(), F.lit(i)) for i, name in enumerate(names, 1)])
+    return F.slice(F.array(*names), 1, width)
+
+
 def scan_csv(spark: SparkSession, path: str, fields: list[str]) -> DataFrame:
     """``source_file``, ``position`` (from 0 per source file) and ``fields`` as strings, null where a file lacks the column.
 
     A CSV file is read by one task, and its rows stay together for naming and
-    numbering. A bundled source file must lie in one physical file.
+    numbering. They are sorted there, so each carries only the cells that it has,
+    and its file's path once.
+    A bundled source file must lie in one physical file.
     """
     cells = ST.StructType([ST.StructField(f"_c{i}", ST.StringType()) for i in range(MAX_COLUMNS + 1)])
     raw = spark.read.schema(cells).options(**CSV_OPTIONS, header="false").csv(path)
-    rows = raw.select(source_name(raw).alias("_name"), F.col("_metadata.file_path").alias("_file"),
-                      F.monotonically_increasing_id().alias("_at"), F.array(*cells.names).alias("_cells"))
+    folder_name = [source_name(raw).alias("_name")] if "source_file" in raw.columns else []
+    rows = raw.select(*folder_name, F.col("_metadata.file_path").alias("_file"),
+                      F.monotonically_increasing_id().alias("_at"), row_cells(cells.names).alias("_cells"))
     in_file = Window.partitionBy("_file").orderBy("_at")
     too_wide = F.raise_error(F.concat(F.lit(f"more than {MAX_COLUMNS} columns: "), F.col("_file"))).cast("array<string>")
-    header = F.when(F.element_at("_first", -1).isNotNull(), too_wide).otherwise(
+    header = F.when(F.size("_first") > MAX_COLUMNS, too_wide).otherwise(
         F.transform("_first", lambda name: F.regexp_replace(name, "^\ufeff", "")))
     rows = (rows.select("*", F.first("_cells").over(in_file).alias("_first"), F.row_number().over(in_file).alias("_row"))
                 .where("_row > 1").withColumn("_header", header))
@@ -56,7 +65,7 @@ def scan_csv(spark: SparkSession, path: str, fields: list[str]) -> DataFrame:
     def cell(name: str) -> Column:
         return F.try_element_at("_cells", F.nullif(F.array_position("_header", name), F.lit(0)).cast("int"))
 
-    named = rows.select("_file", "_at", F.coalesce(cell("source_file"), "_name").alias("source_file"),
+    named = rows.select("_file", "_at", F.coalesce(cell("source_file"), "_name" if folder_name else "_file").alias("source_file"),
                         F.struct(*[cell(f).alias(f) for f in fields]).alias("_fields"))
     place = F.row_number().over(Window.partitionBy("_file", "source_file").orderBy("_at")) - 1
     return named.select("source_file", place.cast("long").alias("position"), "_fields.*")

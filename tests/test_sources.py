@@ -55,6 +55,21 @@ def test_too_many_columns_fail(spark, tmp_path):
         files.scan_forms(spark, str(tmp_path), ["c1"]).collect()
 
 
+def test_rows_carry_only_the_cells_they_have(spark):
+    rows = spark.createDataFrame([("a", None, "b", None), (None,) * 4, ("", "", "", "d")], "c0 string, c1 string, c2 string, c3 string")
+    assert [r[0] for r in rows.select(files.row_cells(rows.columns)).collect()] == [["a", None, "b"], [], ["", "", "", "d"]]
+
+
+def test_short_and_long_rows_and_folder_names(spark, tmp_path):
+    widest = [f"c{i}" for i in range(files.MAX_COLUMNS)]
+    write_csv(tmp_path / "source_file=one.csv/part.csv", widest, [["1"], ["", "2"], [str(i) for i in range(files.MAX_COLUMNS)]])
+    write_csv(tmp_path / "source_file=two.csv/part.csv", ["c1", "", "c0"], [["x", "y", "z", "beyond the header"], ["x"]])
+    last = widest[-1]
+    found = by_file(files.scan_forms(spark, str(tmp_path), ["c0", "c1", last]).collect(), "row_index", "c0", "c1", last)
+    assert found == {"one.csv": [(0, "1", None, None), (1, None, "2", None), (2, "0", "1", last[1:])],
+                     "two.csv": [(0, "z", "x", None), (1, None, "x", None)]}
+
+
 def test_structured_files_without_an_object_keep_their_content(spark, tmp_path):
     # The broken contents are made up for the test.
     good = {"report_id": 71, "flags": {"pump": True, "tank": "no", "other": [1]}, "excerpts": {"comments": "a\nb"}, "unknown": 1}
