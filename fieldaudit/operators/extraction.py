@@ -148,11 +148,11 @@ def _any(cols: tuple[str, ...]) -> Column:
     return out
 
 
-def draft_quote_lines(fields: DataFrame) -> DataFrame:
+def draft_quote_lines(fields: DataFrame, keep: tuple[str, ...] = ("path", "report_id")) -> DataFrame:
     """Drafted quote lines, numbered from 0 per document; the other four fields null."""
     advice = F.array_compact(F.array(*[F.when(_any(cues), F.lit(text)) for text, cues in DRAFT_LINES]))
     null = F.lit(None).cast("string")
-    return (fields.select("path", "report_id", F.posexplode(advice).alias("row_index", "repair_advice"))
-                  .select("path", "report_id", F.col("row_index").cast("long"), "repair_advice",
+    return (fields.select(*keep, F.posexplode(advice).alias("row_index", "repair_advice"))
+                  .select(*keep, F.col("row_index").cast("long"), "repair_advice",
                           null.alias("material_code"), null.alias("specification"),
                           null.alias("quantity"), null.alias("hours_estimate")))

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldaudit.functions import text as T
+from fieldaudit.functions.patterns import EXCERPT_CHARS
 from fieldaudit.operators import documents as D
 from fieldaudit.operators import extraction as X
 from fieldaudit.operators import merge as M
@@ -85,37 +86,37 @@ def copy_key():
 
 
 def _audit_batch(out: str):
+    """Audit a batch's documents and write each kind of result; their texts are read once."""
     def handle(batch: DataFrame, batch_id: int) -> None:
-        current = D.latest_copies(batch).withColumn("copy_key", copy_key())
-        _write_batch(current.select("path", "copy_key"), os.path.join(out, "copies"), batch_id)
-        fields = X.extract_fields(current.where(~T.is_blank("text")), keep=("path", "copy_key"))
-        fields = fields.persist()
+        current = D.latest_copies(batch).withColumns({"copy_key": copy_key(), "blank": T.is_blank("text")})
+        excerpts = {c: F.substring(c, 1, EXCERPT_CHARS) for c in ("comments", "attributes")}
+        copies = X.extract_fields(current, keep=("path", "copy_key", "blank", "decode_error", "received_at")) \
+            .withColumns(excerpts).persist()
+        fields = copies.where(~F.col("blank"))
+        _write_batch(copies.select("path", "copy_key"), os.path.join(out, "copies"), batch_id)
         _write_batch(X.text_findings(fields, keep=("path", "report_id", "copy_key")),
                      os.path.join(out, "findings"), batch_id)
         _write_batch(X.structured_records(fields, keep=("path", "copy_key")),
                      os.path.join(out, "records"), batch_id)
-        _write_batch(X.draft_quote_lines(fields).join(fields.select("path", "copy_key"), "path"),
+        _write_batch(X.draft_quote_lines(fields, keep=("path", "report_id", "copy_key")),
                      os.path.join(out, "quote_lines"), batch_id)
-        _write_batch(current.where(T.is_blank("text")).select(
+        _write_batch(copies.where("blank").select(
             "path", "decode_error", "received_at", "copy_key"), os.path.join(out, "quarantine"), batch_id)
-        fields.unpersist()
+        copies.unpersist()
     return handle
 
 
 def current_copies(spark: SparkSession, out: str) -> DataFrame:
-    """The winning copy key per path over all processed batches."""
+    """The winning copy key per path over all processed batches, and the first batch that had it."""
     copies = spark.read.parquet(os.path.join(out, "copies"))
-    return copies.groupBy("path").agg(F.max("copy_key").alias("copy_key"))
+    winner = F.max(F.struct("copy_key", (-F.col("batch")).alias("newness"))).alias("winner")
+    return copies.groupBy("path").agg(winner).select("path", "winner.copy_key", (-F.col("winner.newness")).alias("batch"))
 
 
 def current_view(spark: SparkSession, out: str, table: str) -> DataFrame:
     """Rows of ``table`` that belong to each path's winning copy (one batch's copy only)."""
     rows = spark.read.parquet(os.path.join(out, table))
-    latest = current_copies(spark, out)
-    first_batch = (rows.join(latest, ["path", "copy_key"], "left_semi")
-                       .groupBy("path").agg(F.min("batch").alias("batch")))
-    return rows.join(latest, ["path", "copy_key"], "left_semi").join(first_batch, ["path", "batch"],
-                                                                     "left_semi")
+    return rows.join(current_copies(spark, out), ["path", "batch"], "left_semi")
 
 
 def stream_report_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -233,7 +234,10 @@ def merge_days(spark: SparkSession, docs: DataFrame, days: list, root: str, batc
         days = [d for d in days if d not in done]
     if not days:
         return
-    _audit_batch(root)(docs.where(F.col("day").isin(days)).drop("day"), batch_id)
+    new = docs.where(F.col("day").isin(days))
+    if dated := [d for d in days if d is not None]:
+        new = new.where(D.in_span("received_at", dated))
+    _audit_batch(root)(new.drop("day"), batch_id)
     spark.createDataFrame([(d,) for d in days], "day date").write.mode("append").parquet(ledger)
 
 

@@ -6,6 +6,7 @@ import os
 
 from pyspark.sql import functions as F
 
+from fieldaudit.operators import documents as D
 from fieldaudit.operators import extraction as X
 from fieldaudit.plans import dataset as PDS
 from fieldaudit.plans import documents as PD
@@ -59,6 +60,43 @@ def test_daily_intake_keeps_no_texts(spark, tmp_path):
     assert spark.read.parquet(logs).agg(F.max(F.length("text"))).first()[0] == 64
 
 
+def test_a_batch_of_documents_is_read_once(spark, tmp_path):
+    # documents made up for the test: a newer copy, a repeated one, a blank and a missing text
+    at = lambda day: dt.datetime(2026, 1, day, 12)
+    docs = [("a_b_71.pdf", "Service report 71", None, at(1), 1), ("a_b_71.pdf", "Service report 71 repair advice", None, at(2), 1),
+            ("a_b_72.pdf", "Service report 72", None, at(1), 1), ("a_b_72.pdf", "Service report 72", None, at(1), 1),
+            ("a_b_73.pdf", " ", None, at(1), 1), ("a_b_74.pdf", None, "bad", at(1), 1)]
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(row):
+        read.add(1)
+        return row
+
+    batch = spark.createDataFrame(spark.sparkContext.parallelize(docs, 2).map(counted),
+                                  "path string, text string, decode_error string, received_at timestamp, size_bytes long")
+    handle = J._audit_batch(str(tmp_path))
+    handle(batch, 0)
+    assert read.value == len(docs)
+    handle(batch.where("path = 'a_b_72.pdf' or text = 'Service report 71'"), 1)  # the same copy again, and an older one
+    rows = lambda table, *columns: sorted(tuple(r) for r in J.current_view(spark, str(tmp_path), table).select(*columns).collect())
+    assert rows("copies", "path", "batch") == [(f"a_b_{i}.pdf", 0) for i in (71, 72, 73, 74)]
+    assert rows("findings", "path", "rule_order") == [(f"a_b_{i}.pdf", rule) for i in (71, 72) for rule in (1, 2)]
+    assert rows("records", "path", "report_id") == [("a_b_71.pdf", "71"), ("a_b_72.pdf", "72")]
+    assert rows("quote_lines", "path", "report_id", "row_index") == [("a_b_71.pdf", "71", 0)]
+    assert rows("quarantine", "path", "decode_error") == [("a_b_73.pdf", None), ("a_b_74.pdf", "bad")]
+
+
+def test_days_are_a_range_that_storage_can_skip_by(spark, tmp_path):
+    last = dt.date(2026, 3, 29)
+    edges = [f"2026-03-{edge}Z" for edge in ("27T23:59:59.999999", "28T00:00:00", "29T23:59:59.999999", "30T00:00:00")]
+    times = spark.createDataFrame([(edge,) for edge in edges], "received_at string")
+    times.select(F.col("received_at").cast("timestamp")).write.parquet(str(tmp_path / "times"))
+    found = spark.read.parquet(str(tmp_path / "times")).where(D.in_span("received_at", [last, last - dt.timedelta(days=1)]))
+    assert {str(r[0]) for r in found.select(D.utc_day("received_at")).collect()} == {"2026-03-28", "2026-03-29"} and found.count() == 2
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "GreaterThanOrEqual(received_at" in plan
+
+
 def test_stream_report_audit_equals_batch(spark, small_dir):
     stream, batch = J.stream_report_audit(spark, small_dir), PD.text_rule_findings(spark, small_dir)
     stream = stream.select(*batch.columns)
